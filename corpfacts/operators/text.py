@@ -50,11 +50,11 @@ def split_name_detail(df: DataFrame, text: str, name: str = "name",
     characters are dropped.
     """
     t = F.col(text)
-    sep = F.when(t.contains(":"), F.lit(":")).when(t.contains("("), F.lit("("))
-    before = F.substring_index(t, sep, 1)
-    after = F.expr(f"substring(`{text}`, length(substring_index(`{text}`, "
-                   f"CASE WHEN contains(`{text}`, ':') THEN ':' ELSE '(' END, 1)) + 2)")
+    colon, paren = F.locate(":", t), F.locate("(", t)
+    cut = F.when(colon > 0, colon).when(paren > 0, paren)
+    head = t.substr(F.lit(1), cut - 1)
+    tail = t.substr(cut + 1, F.length(t))
     out = df.select(*df.columns,
-                    F.when(sep.isNull(), trim_space(t)).otherwise(trim_space(before)).alias(name),
-                    F.when(sep.isNotNull(), trim_space(after)).alias(detail))
+                    F.when(cut.isNull(), trim_space(t)).otherwise(trim_space(head)).alias(name),
+                    F.when(cut.isNotNull(), trim_space(tail)).alias(detail))
     return out.where(F.length(F.col(name)) >= min_name)
