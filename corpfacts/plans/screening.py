@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpfacts.plans.common import universe
 from corpfacts.plans.companies import company_profile
-from corpfacts.plans.earnings import earnings_latest
+from corpfacts.plans.earnings import earnings_latest_from, earnings_series, primary_basis_from
 from corpfacts.plans.indicators import dupont_snapshot, long_term_indicators
-from corpfacts.plans.ratios import ratio_latest
+from corpfacts.plans.ratios import ratio_history, ratio_latest_from, ratio_series_from
+from corpfacts.session import materialize
 
 BLOCKS = ("long_term", "earnings", "ratios", "dupont")
 
@@ -42,10 +44,22 @@ def screening_table_from(long_term: DataFrame, earnings: DataFrame, ratios: Data
 
 
 def screening_table(spark: SparkSession, root: str) -> DataFrame:
-    """Screening rows built straight from the raw tables (one lazy plan)."""
-    return screening_table_from(long_term_indicators(spark, root), earnings_latest(spark, root),
-                                ratio_latest(spark, root), dupont_snapshot(spark, root),
-                                company_profile(spark, root))
+    """Screening rows built straight from the raw tables.
+
+    The earnings series and the primary basis feed both the earnings and
+    the ratio blocks; they are built once and shared.  Each block is
+    checkpointed, so the final join plans over five small stored tables
+    rather than one very deep plan.
+    """
+    tracked = universe(spark, root)
+    series = materialize(earnings_series(spark, root))
+    primary = materialize(primary_basis_from(series))
+    ratios = materialize(ratio_latest_from(
+        ratio_series_from(ratio_history(spark, root), primary, tracked)))
+    return screening_table_from(materialize(long_term_indicators(spark, root)),
+                                materialize(earnings_latest_from(series, primary)), ratios,
+                                materialize(dupont_snapshot(spark, root)),
+                                materialize(company_profile(spark, root)))
 
 
 def screening_wide(rows: DataFrame) -> DataFrame:

@@ -92,3 +92,14 @@ def ship_package(spark: SparkSession) -> None:
                     archive.write(full, rel)
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Cuts the lineage: later plans start from the stored rows instead of
+    re-planning (and re-running) everything upstream, and a lost executor
+    only costs the work after the checkpoint.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
