@@ -92,8 +92,8 @@ def missing_trade_days(spark: SparkSession, root: str) -> DataFrame:
     have a valuation file are removed.
     """
     calendar = reference_list(spark, root, "calendar", ("day",)).where(F.col("day").isNotNull())
-    first = calendar.agg(F.min("day").alias("first_day"))
-    days = (calendar.join(first, calendar.day > first.first_day, "inner")
+    first_day = calendar.select(F.min("day")).scalar()
+    days = (calendar.where(F.col("day") > first_day)
             .select(F.col("day").alias("trade_date")).distinct())
     holidays = reference_list(spark, root, "holidays", ("day",)).select(
         F.col("day").alias("trade_date"))

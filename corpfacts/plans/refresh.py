@@ -19,7 +19,8 @@ from corpfacts.plans import companies, earnings, indicators, ratios, statements,
 from corpfacts.plans.common import universe
 from corpfacts.plans.facts import prepare_statement_rows, statement_rows
 from corpfacts.plans.screening import screening_table_from, screening_wide
-from corpfacts.sources.sinks import current_version, export_table, read_current, write_table
+from corpfacts.sources.sinks import (current_version, export_table, has_table, read_current,
+                                     write_table)
 
 
 def update_statement_history(spark: SparkSession, root: str, path: str) -> int:
@@ -78,7 +79,7 @@ def refresh_fundamentals_into(spark: SparkSession, root: str, out_dir: str) -> D
     screening = step("screening_table", lambda: screening_table_from(
         long_term, latest, ratio_last, dupont, profile))
     export_dir = path("screening_export")
-    if current_version(spark, os.path.join(export_dir, "parquet")) is None:
+    if not has_table(spark, os.path.join(export_dir, "csv"), "csv"):
         export_table(screening_wide(screening), export_dir)
     return screening
 

@@ -26,6 +26,15 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     return None if row is None or row["v"] is None else int(row["v"])
 
 
+def has_table(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when a readable table of format ``fmt`` exists at ``path``."""
+    try:
+        spark.read.format(fmt).load(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def write_table(df: DataFrame, path: str) -> int:
     """Store ``df`` as the next version of the table at ``path``.
 
