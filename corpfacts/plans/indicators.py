@@ -101,10 +101,15 @@ def _snapshot_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def five_year_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Items of each company's newest five-year snapshot, parsed and scaled."""
+    """Items of the newest five-year snapshot run, parsed and scaled.
+
+    A run is one saved crawl of the five-year page for all companies; a
+    company missing from the newest run has no five-year figures.  The
+    newest id is a scalar subquery, evaluated once.
+    """
     rows = _snapshot_rows(spark, root, "five_year")
-    newest_id = rows.groupBy("code").agg(F.max("snapshot_id").alias("snapshot_id"))
-    latest = rows.join(newest_id, ["code", "snapshot_id"], "left_semi")
+    newest_id = rows.select(F.max("snapshot_id")).scalar()
+    latest = rows.where(F.col("snapshot_id") == newest_id)
     one = pick_per_key(latest.withColumn("num", parse_value("value")), ["code", "item"],
                        (("num", "desc"),), ["num"])
     percent = contains_any(F.col("item"), INDICATOR_PERCENT_WORDS)
