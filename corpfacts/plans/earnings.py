@@ -46,15 +46,30 @@ def earnings_series(spark: SparkSession, root: str) -> DataFrame:
     A period's items all come from its newest load, so a reported actual
     replaces every item of the forecast it follows.
     """
+    return earnings_series_from(earnings_history_from(earnings_rows(spark, root)),
+                                universe(spark, root))
+
+
+def earnings_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded earnings rows with parsed values, months and estimate flags."""
     rows = (with_parsed_value(metric_source(spark, root, "earnings"))
             .withColumn("basis_raw", F.trim("basis")))
-    rows = monthly(rows)
+    return monthly(rows).select(*SERIES_KEY, "item", "is_estimate", "num", "loaded_at",
+                                "batch_id", "ordinal")
+
+
+def earnings_history_from(rows: DataFrame) -> DataFrame:
+    """The raw earnings history: all items of each period's newest load, one row per item."""
     newest = rows_of_newest_load(rows, SERIES_KEY)
-    one_per_item = pick_per_key(newest, SERIES_KEY + ["item"], (("ordinal", "asc"),),
-                                ["is_estimate", "num", "loaded_at"])
+    return pick_per_key(newest, SERIES_KEY + ["item"], (("ordinal", "asc"),),
+                        ["is_estimate", "num", "loaded_at", "batch_id", "ordinal"])
+
+
+def earnings_series_from(history: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Earnings of tracked companies with canonical basis and percent items scaled."""
     scaled = F.when(contains_any(F.col("item"), EARNINGS_PERCENT_WORDS),
                     F.col("num") / 100).otherwise(F.col("num"))
-    return (one_per_item.join(universe(spark, root), "code", "left_semi")
+    return (history.join(tracked, "code", "left_semi")
             .select("code", canonical_basis("basis_raw").alias("basis"), "basis_raw",
                     "frequency", "period", "is_estimate", "item",
                     scaled.alias("value"), "loaded_at"))

@@ -46,17 +46,30 @@ DUPONT_FACTORS = [("ROE_r", 1, True), ("ROS_r", 2, False), ("S/A_r", 3, False),
 SNAPSHOT_ITEM_SUFFIX = "_r"
 
 
-def indicator_history(spark: SparkSession, root: str) -> DataFrame:
-    """Trailing, annual and quarterly indicators by raw period label, newest load wins."""
-    rows = (with_parsed_value(metric_source(spark, root, "indicator"))
-            .withColumn("period_label", F.trim("period")))
-    key = ["code", "frequency", "period_label", "item"]
-    newest = pick_per_key(rows, key, LOAD_ORDER, ["num", "loaded_at", "batch_id", "ordinal"])
+INDICATOR_KEY = ["code", "frequency", "period_label", "item"]
+LOAD_COLUMNS = ["num", "loaded_at", "batch_id", "ordinal"]
+
+
+def indicator_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded indicator rows with parsed values, keyed by the trimmed raw label."""
+    return (with_parsed_value(metric_source(spark, root, "indicator"))
+            .withColumn("period_label", F.trim("period"))
+            .select(*INDICATOR_KEY, *LOAD_COLUMNS))
+
+
+def indicator_history_from(rows: DataFrame) -> DataFrame:
+    """Newest load per indicator key; ``rows`` are loaded rows or a stored history."""
+    newest = pick_per_key(rows, INDICATOR_KEY, LOAD_ORDER, LOAD_COLUMNS)
     return newest.select("code", "frequency", "period_label",
                          korean_month("period_label").alias("period"), "item",
                          F.col("num").alias("value"), "loaded_at")
 
 
+def indicator_history(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing, annual and quarterly indicators by raw period label, newest load wins."""
+    return indicator_history_from(indicator_rows(spark, root))
+
+
 def fiscal_months(spark: SparkSession, root: str) -> DataFrame:
     """Fiscal month per code from the newest corporate-list row."""
     corp = (read_table(spark, root, "listings")

@@ -52,16 +52,30 @@ def _primary(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ratios
 
-def ratio_history(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed long ratio rows, newest load per (code, raw basis, frequency, period, item)."""
-    rows = (with_parsed_value(metric_source(spark, root, "ratio"))
+RATIO_KEY = ["code", "basis_raw", "frequency", "period", "item"]
+INVESTMENT_KEY = ["code", "basis_raw", "period", "item"]
+LOAD_COLUMNS = ["num", "loaded_at", "batch_id", "ordinal"]
+
+
+def ratio_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded ratio rows with clean labels, parsed values and months (all loads)."""
+    return (with_parsed_value(metric_source(spark, root, "ratio"))
             .withColumn("period", slash_month("period"))
             .where(F.col("period").isNotNull())
             .withColumn("item", clean_item_label("item"))
-            .withColumn("basis_raw", F.trim("basis")))
-    key = ["code", "basis_raw", "frequency", "period", "item"]
-    newest = pick_per_key(rows, key, LOAD_ORDER, ["num", "loaded_at", "batch_id", "ordinal"])
-    return newest.select(*key, F.col("num").alias("value"), "loaded_at")
+            .withColumn("basis_raw", F.trim("basis"))
+            .select(*RATIO_KEY, *LOAD_COLUMNS))
+
+
+def ratio_history_from(rows: DataFrame) -> DataFrame:
+    """Newest load per ratio key; ``rows`` are loaded rows or a stored history."""
+    newest = pick_per_key(rows, RATIO_KEY, LOAD_ORDER, LOAD_COLUMNS)
+    return newest.select(*RATIO_KEY, F.col("num").alias("value"), "loaded_at")
+
+
+def ratio_history(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed long ratio rows, newest load per (code, raw basis, frequency, period, item)."""
+    return ratio_history_from(ratio_rows(spark, root))
 
 
 def ratio_series_from(history: DataFrame, primary: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -106,22 +120,36 @@ def ratio_latest(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------- other metric pages
 
-def investment_ratios(spark: SparkSession, root: str) -> DataFrame:
-    """Per-share values and multiples on the primary basis, payout scaled."""
-    rows = (with_parsed_value(metric_source(spark, root, "investment"))
+def investment_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded investment-ratio rows with unit-free labels and parsed values."""
+    return (with_parsed_value(metric_source(spark, root, "investment"))
             .withColumn("item", strip_units("item"))
             .withColumn("period", slash_month("period"))
-            .withColumn("basis_raw", F.trim("basis")))
-    key = ["code", "basis_raw", "period", "item"]
-    newest = pick_per_key(rows, key, LOAD_ORDER, ["num", "loaded_at", "batch_id", "ordinal"])
+            .withColumn("basis_raw", F.trim("basis"))
+            .select(*INVESTMENT_KEY, *LOAD_COLUMNS))
+
+
+def investment_history_from(rows: DataFrame) -> DataFrame:
+    """The raw investment history: newest load per (code, raw basis, period, item)."""
+    return pick_per_key(rows, INVESTMENT_KEY, LOAD_ORDER, LOAD_COLUMNS)
+
+
+def investment_ratios_from(history: DataFrame, primary: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Investment ratios on the primary basis for tracked companies, payout scaled."""
     scaled = F.when(contains_any(F.col("item"), INVESTMENT_PERCENT_WORDS),
                     F.col("num") / 100).otherwise(F.col("num"))
-    out = (newest.withColumn("basis", canonical_basis("basis_raw"))
-           .transform(lambda d: keep_primary_basis(d, _primary(spark, root)))
-           .join(universe(spark, root), "code", "left_semi"))
+    out = (history.withColumn("basis", canonical_basis("basis_raw"))
+           .transform(lambda d: keep_primary_basis(d, primary))
+           .join(tracked, "code", "left_semi"))
     return out.select("code", "basis", "period", "item", scaled.alias("value"))
 
 
+def investment_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Per-share values and multiples on the primary basis, payout scaled."""
+    return investment_ratios_from(investment_history_from(investment_rows(spark, root)),
+                                  _primary(spark, root), universe(spark, root))
+
+
 def highlights(spark: SparkSession, root: str) -> DataFrame:
     """Highlights keyed by the raw period label, so estimates and actuals coexist."""
     rows = (with_parsed_value(metric_source(spark, root, "highlight"))

@@ -1,10 +1,11 @@
 """Refresh every fundamentals table in dependency order, resumably.
 
-Each step writes a new version of its table under ``out_dir``; a step whose
-table already has a complete version is skipped, so a refresh that stopped
-half-way resumes where it stopped.  Later steps read earlier outputs back
-from storage instead of recomputing them, which also cuts the lineage of
-the final plan.  The screening table is built once, last.
+Each step merges what was loaded into its stored tables (see ``publish``)
+and then records a marker for the run; a refresh that stopped half-way is
+restarted with the same ``run_id`` and skips the steps already marked.
+Later steps read earlier outputs back from storage instead of recomputing
+them, which also keeps every plan short.  The screening table is built
+once, last, and exported as Parquet and CSV.
 """
 
 from __future__ import annotations
@@ -14,74 +15,106 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpfacts.operators.history import LOAD_ORDER, pick_per_key, upsert
-from corpfacts.plans import companies, earnings, indicators, ratios, statements, texts
+from corpfacts.plans import earnings, indicators, ratios, publish
 from corpfacts.plans.common import universe
-from corpfacts.plans.facts import prepare_statement_rows, statement_rows
 from corpfacts.plans.screening import screening_table_from, screening_wide
-from corpfacts.sources.sinks import (current_version, export_table, has_table, read_current,
-                                     write_table)
+from corpfacts.sources.sinks import export_table, has_table, read_current, write_table
 
+STEPS = ("companies", "texts", "earnings", "indicators", "statements", "investment", "ratios",
+         "highlights", "dupont", "screening")
 
-def update_statement_history(spark: SparkSession, root: str, path: str) -> int:
-    """Upsert the loaded statement lines into the stored history.
 
-    Reads the current version, merges the cleaned lines (newest load wins
-    per account line), purges companies that left the universe and writes
-    the next version; the version being read is never overwritten.
+def refresh_fundamentals_into(spark: SparkSession, root: str, out: str,
+                              run_id: str = "current") -> DataFrame:
+    """Run every job into ``out`` (skipping steps this run already finished).
+
+    Returns the screening table as stored.
     """
-    rows = prepare_statement_rows(statement_rows(spark, root))
-    if current_version(spark, path) is not None:
-        stored = read_current(spark, path).withColumn("ordinal", F.lit(0).cast("long"))
-        rows = upsert(rows, stored, statements.STATEMENT_KEY)
-    history = (pick_per_key(rows, statements.STATEMENT_KEY, LOAD_ORDER)
-               .join(universe(spark, root), "code", "left_semi")
-               .select(*statements.HISTORY_COLUMNS))
-    return write_table(history, path)
-
-
-def refresh_fundamentals_into(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Run every job, skipping finished ones, and return the screening table."""
-    def path(name):
-        return os.path.join(out_dir, name)
-
-    def step(name, build):
-        if current_version(spark, path(name)) is None:
-            write_table(build(), path(name))
-        return read_current(spark, path(name))
-
-    profile = step("company_master", lambda: companies.company_master(spark, root))
-    step("industry_peers", lambda: companies.industry_peers(spark, root))
-    step("industry_classes", lambda: companies.industry_classes(spark, root))
-    step("narratives", lambda: texts.narratives(spark, root))
-    profile = step("company_profile", lambda: companies.company_profile(spark, root))
-
-    series = step("earnings_series", lambda: earnings.earnings_series(spark, root))
-    primary = step("primary_basis", lambda: earnings.primary_basis_from(series))
-    latest = step("earnings_latest", lambda: earnings.earnings_latest_from(series, primary))
-
-    history = step("indicator_history", lambda: indicators.indicator_history(spark, root))
-    ind_series = step("indicator_series", lambda: indicators.indicator_series_from(
-        history, indicators.fiscal_months(spark, root)))
+    markers = os.path.join(out, "_steps", run_id)
+
+    def table(name):
+        return read_current(spark, os.path.join(out, name))
+
+    def write(df, name):
+        write_table(df, os.path.join(out, name))
+
+    def run(step, action):
+        marker = os.path.join(markers, step)
+        if not has_table(spark, marker):
+            action()
+            spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(marker)
+
     tracked = universe(spark, root)
-    long_term = step("long_term_indicators", lambda: indicators.long_term_from(
-        ind_series.join(tracked, "code", "left_semi"),
-        indicators.five_year_latest(spark, root).join(tracked, "code", "left_semi")))
-
-    if current_version(spark, path("statement_history")) is None:
-        update_statement_history(spark, root, path("statement_history"))
-    step("investment_ratios", lambda: ratios.investment_ratios(spark, root))
-    ratio_hist = step("ratio_history", lambda: ratios.ratio_history(spark, root))
-    ratio_ser = step("ratio_series", lambda: ratios.ratio_series_from(ratio_hist, primary, tracked))
-    ratio_last = step("ratio_latest", lambda: ratios.ratio_latest_from(ratio_ser))
-    dupont = step("dupont_snapshot", lambda: indicators.dupont_snapshot(spark, root))
-
-    screening = step("screening_table", lambda: screening_table_from(
-        long_term, latest, ratio_last, dupont, profile))
-    export_dir = path("screening_export")
-    if not has_table(spark, os.path.join(export_dir, "csv"), "csv"):
-        export_table(screening_wide(screening), export_dir)
-    return screening
+
+    run("companies", lambda: publish.store_company_tables(spark, root, out))
+    run("texts", lambda: publish.upsert_texts(spark, root, out))
+
+    def earnings_step():
+        history = publish.upsert_earnings_history(spark, root, os.path.join(out, "earnings_history"))
+        write(earnings.earnings_series_from(history, tracked), "earnings_series")
+        series = table("earnings_series")
+        write(earnings.primary_basis_from(series), "primary_basis")
+        write(earnings.earnings_latest_from(series, table("primary_basis")), "earnings_latest")
+        publish.publish_wide(table("earnings_latest"), ["code"], F.concat("item", "block"), "value",
+                             os.path.join(out, "earnings_latest_wide"))
+        master = table("company_master").select("code", "company_key", "name", "market", "industry")
+        publish.publish_wide(series.join(master, "code"),
+                             ["code", "company_key", "name", "market", "industry", "basis",
+                              "basis_raw", "frequency", "period", "is_estimate"],
+                             F.col("item"), "value", os.path.join(out, "earnings_series_wide"))
+    run("earnings", earnings_step)
+
+    def indicator_step():
+        history = publish.upsert_indicator_history(spark, root, os.path.join(out, "indicator_history"))
+        write(indicators.indicator_series_from(history, indicators.fiscal_months(spark, root)),
+              "indicator_series")
+        series = table("indicator_series").join(tracked, "code", "left_semi")
+        five = indicators.five_year_latest(spark, root).join(tracked, "code", "left_semi")
+        write(indicators.long_term_from(series, five), "long_term_indicators")
+        publish.publish_wide(table("long_term_indicators"), ["code"], F.col("measure"), "value",
+                             os.path.join(out, "long_term_indicators_wide"))
+    run("indicators", indicator_step)
+
+    run("statements", lambda: publish.upsert_statement_history(
+        spark, root, os.path.join(out, "statement_history")))
+
+    def investment_step():
+        history = publish.upsert_investment_history(spark, root, os.path.join(out, "investment_history"))
+        write(ratios.investment_ratios_from(history, table("primary_basis"), tracked),
+              "investment_ratios")
+        profile = table("company_profile").select("code", "name", "market", "industry")
+        publish.publish_wide(table("investment_ratios").join(profile, "code"),
+                             ["code", "name", "market", "industry", "basis", "period"],
+                             F.col("item"), "value", os.path.join(out, "investment_ratios_wide"))
+    run("investment", investment_step)
+
+    def ratio_step():
+        history = publish.upsert_ratio_history(spark, root, os.path.join(out, "ratio_history"))
+        write(ratios.ratio_series_from(history, table("primary_basis"), tracked), "ratio_series")
+        publish.publish_wide(table("ratio_series"), ["code", "basis", "frequency", "period"],
+                             F.col("item"), "value", os.path.join(out, "ratio_series_wide"))
+        write(ratios.ratio_latest_from(table("ratio_series")), "ratio_latest")
+        publish.publish_wide(table("ratio_latest"), ["code", "basis"],
+                             F.concat("item", F.lit(" _"), "slot"), "value",
+                             os.path.join(out, "ratio_latest_wide"))
+    run("ratios", ratio_step)
+
+    def highlight_step():
+        write(ratios.highlights(spark, root), "highlights")
+        publish.publish_wide(table("highlights"),
+                             ["code", "basis", "frequency", "period_label", "period", "is_estimate"],
+                             F.col("item"), "value", os.path.join(out, "highlights_wide"))
+    run("highlights", highlight_step)
+
+    run("dupont", lambda: write(indicators.dupont_snapshot(spark, root), "dupont_snapshot"))
+
+    def screening_step():
+        write(screening_table_from(table("long_term_indicators"), table("earnings_latest"),
+                                   table("ratio_latest"), table("dupont_snapshot"),
+                                   table("company_profile")), "screening_table")
+        export_table(screening_wide(table("screening_table")), os.path.join(out, "screening_export"))
+    run("screening", screening_step)
+    return table("screening_table")
 
 
 def refresh_fundamentals(spark: SparkSession, root: str) -> DataFrame:

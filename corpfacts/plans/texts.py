@@ -27,10 +27,29 @@ def _texts(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return read_table(spark, root, "company_texts").where(F.col("kind") == kind)
 
 
+TEXT_COLUMNS = ["code", "kind", "section", "as_of", "title", "body", "exchange_sector",
+                "fics_sector", "loaded_at"]
+# Order among text rows: newest load, then the fields themselves, so equal
+# load times still give one deterministic winner.
+TEXT_ORDER = NEWEST + tuple((c, "desc") for c in ["as_of", "title", "body", "exchange_sector",
+                                                   "fics_sector"])
+TEXT_KEYS = {"description": ["code"], "summary": ["code"], "narrative": ["code", "section"]}
+
+
+def text_history_from(rows: DataFrame, kind: str) -> DataFrame:
+    """Newest raw text row per key of ``kind``; ``rows`` are loaded or stored rows."""
+    keys = TEXT_KEYS[kind]
+    return pick_per_key(rows.where(F.col("kind") == kind).select(*TEXT_COLUMNS), keys,
+                        TEXT_ORDER, TEXT_COLUMNS)
+
+
 def company_descriptions(spark: SparkSession, root: str) -> DataFrame:
     """Latest description per company, cleaned of layout characters and boilerplate."""
-    latest = pick_per_key(_texts(spark, root, "description"), ["code"],
-                          NEWEST + (("body", "desc"),), ["body", "loaded_at"])
+    return company_descriptions_from(_texts(spark, root, "description"))
+
+
+def company_descriptions_from(rows: DataFrame) -> DataFrame:
+    latest = text_history_from(rows, "description")
     return latest.select(
         "code",
         clean_text(F.col("body"), remove_words=[DESCRIPTION_BOILERPLATE],
@@ -44,9 +63,11 @@ def business_summary(spark: SparkSession, root: str) -> DataFrame:
     The sector is the exchange sector without its market word, falling back
     to the FICS sector when the exchange sector is missing or blank.
     """
-    cols = ["as_of", "title", "body", "exchange_sector", "fics_sector", "loaded_at"]
-    latest = pick_per_key(_texts(spark, root, "summary"), ["code"],
-                          NEWEST + tuple((c, "desc") for c in cols[:5]), cols)
+    return business_summary_from(_texts(spark, root, "summary"))
+
+
+def business_summary_from(rows: DataFrame) -> DataFrame:
+    latest = text_history_from(rows, "summary")
     exchange = F.trim(F.regexp_replace("exchange_sector", SECTOR_MARKET_PREFIX, ""))
     return latest.select(
         "code",
@@ -59,14 +80,16 @@ def business_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_narratives(spark: SparkSession, root: str) -> DataFrame:
     """Newest raw narrative row per company and section."""
-    cols = ["as_of", "body", "loaded_at"]
-    return pick_per_key(_texts(spark, root, "narrative"), ["code", "section"],
-                        NEWEST + (("as_of", "desc"), ("body", "desc")), cols)
+    return text_history_from(_texts(spark, root, "narrative"), "narrative")
 
 
 def narratives(spark: SparkSession, root: str) -> DataFrame:
     """Dated narrative sections per company, newest text per section."""
-    return latest_narratives(spark, root).select(
+    return narratives_from(_texts(spark, root, "narrative"))
+
+
+def narratives_from(rows: DataFrame) -> DataFrame:
+    return text_history_from(rows, "narrative").select(
         "code", "section", slash_month("as_of").alias("as_of"),
         clean_text("body").alias("body"))
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from corpfacts.plans import refresh, screening
+from corpfacts.plans import market, pages, publish, refresh, screening, statements
 from corpfacts.sources.schemas import FLOW_CSV_SCHEMA
 from corpfacts.sources.sinks import (current_version, export_table, read_current, write_snapshot,
                                      write_table)
@@ -55,20 +55,38 @@ def test_flow_files_round_trip_with_code_from_name(spark, tmp_path):
 def test_refresh_resumes_and_builds_the_screening_table_once(spark, tmp_path):
     root = data_dir("sf0.001")
     out = str(tmp_path / "refresh")
-    first = rows_of(refresh.refresh_fundamentals_into(spark, root, out))
-    versions = {name: current_version(spark, os.path.join(out, name)) for name in os.listdir(out)
-                if not name.startswith("screening_export")}
-    again = rows_of(refresh.refresh_fundamentals_into(spark, root, out))
+    first = rows_of(refresh.refresh_fundamentals_into(spark, root, out, run_id="r1"))
+    tables = [n for n in os.listdir(out) if not n.startswith("_") and "export" not in n
+              and n != "price_batches"]
+    versions = {n: current_version(spark, os.path.join(out, n)) for n in tables}
+    again = rows_of(refresh.refresh_fundamentals_into(spark, root, out, run_id="r1"))
     assert first == again
     assert all(current_version(spark, os.path.join(out, n)) == v for n, v in versions.items())
     assert first == rows_of(screening.screening_table(spark, root))
+    # A new run merges the same loads into the stored histories: nothing changes.
+    third = rows_of(refresh.refresh_fundamentals_into(spark, root, out, run_id="r2"))
+    assert third == first
+    assert current_version(spark, os.path.join(out, "statement_history")) == 1
 
 
 def test_statement_history_upsert_adds_a_version(spark, tmp_path):
     root = data_dir("sf0.001")
     path = str(tmp_path / "statements")
-    refresh.update_statement_history(spark, root, path)
-    first = rows_of(read_current(spark, path))
-    refresh.update_statement_history(spark, root, path)
+    first = rows_of(publish.upsert_statement_history(spark, root, path))
+    assert rows_of(publish.upsert_statement_history(spark, root, path)) == first
     assert current_version(spark, path) == 1
-    assert rows_of(read_current(spark, path)) == first
+    assert first == rows_of(statements.statement_history(spark, root))
+
+
+def test_market_steps(spark, tmp_path):
+    root = data_dir("odd")
+    out = str(tmp_path / "market")
+    combined = rows_of(publish.store_price_batches(spark, root, out))
+    assert combined == rows_of(market.price_history(spark, root))
+    assert rows_of(publish.store_price_batches(spark, root, out)) == combined
+    valuations = rows_of(publish.update_valuations(spark, root, out))
+    assert valuations == rows_of(market.daily_valuation(spark, root))
+    highs = rows_of(publish.append_new_highs(spark, root, out))
+    assert rows_of(publish.append_new_highs(spark, root, out)) == highs
+    cells = publish.store_page_tables(spark, root, out)
+    assert cells.count() == pages.page_cells(spark, root).count()
