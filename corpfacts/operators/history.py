@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The order that decides which load of a key is current: latest load time,
@@ -84,3 +84,38 @@ def rows_of_newest_load(df: DataFrame, keys: Sequence[str],
     cond += [df[c] == newest[f"_l_{c}"] for c in load]
     joined = df.join(newest, cond, "inner")
     return joined.select(*df.columns)
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                  carry: Sequence[str], bucket: str = "day") -> DataFrame:
+    """Adds ``prev_<c>`` for each ``carry`` column: the same key's previous row.
+
+    Rows are ordered by ``order`` (ascending; its first column is a
+    timestamp).  A plain window partitioned by key would send every row of a
+    hot key to one task, so rows are first split by key and ``bucket`` of
+    the first order column: pairs inside a bucket come from a window over
+    (key, bucket), and the first row of a bucket takes the last row of the
+    key's previous non-empty bucket, found from one summary row per
+    (key, bucket).  Only the summaries are windowed by key.
+    """
+    keys, order, carry = list(keys), list(order), list(carry)
+    with_bucket = df.withColumn("_bucket", F.date_trunc(bucket, F.col(order[0])))
+    part = keys + ["_bucket"]
+    w = Window.partitionBy(*part).orderBy(*order)
+    inside = with_bucket
+    for c in carry:
+        inside = inside.withColumn(f"prev_{c}", F.lag(c).over(w))
+    inside = inside.withColumn("_first", F.row_number().over(w) == 1)
+    last = (with_bucket.groupBy(*part)
+            .agg(F.max_by(F.struct(*[F.col(c) for c in carry]),
+                          F.struct(*[F.col(c) for c in order])).alias("_last")))
+    by_key = Window.partitionBy(*keys).orderBy("_bucket")
+    bridges = (last.withColumn("_prev_last", F.lag("_last").over(by_key))
+               .select(*[F.col(k).alias(f"_b_{k}") for k in part], "_prev_last"))
+    cond = [inside[k].eqNullSafe(bridges[f"_b_{k}"]) for k in part]
+    joined = inside.join(bridges, cond, "left")
+    out = joined
+    for c in carry:
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col("_prev_last")[c])
+                             .otherwise(F.col(f"prev_{c}")))
+    return out.select(*df.columns, *[f"prev_{c}" for c in carry])

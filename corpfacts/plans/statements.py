@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpfacts.operators.history import LOAD_ORDER, pick_per_key
+from corpfacts.operators.history import LOAD_ORDER, pick_per_key, with_previous
 from corpfacts.plans.common import universe
 from corpfacts.plans.facts import prepare_statement_rows, statement_rows
 
@@ -58,21 +58,22 @@ def statement_history_as_of(spark: SparkSession, root: str,
 def restated_values(spark: SparkSession, root: str) -> DataFrame:
     """Account values that changed between consecutive loads of the same line.
 
-    Within a load only the first line of a key counts.  The window runs per
-    account line, whose size is the number of loads of that line.
+    Within a load only the first line of a key counts.  Consecutive loads
+    are paired per account line and day, with day boundaries bridged from
+    one summary row per line and day, so a line loaded very often is not
+    ordered in a single task.
     """
     prepared = (prepare_statement_rows(statement_rows(spark, root))
                 .join(universe(spark, root), "code", "left_semi"))
     per_load = pick_per_key(prepared, STATEMENT_KEY + ["batch_id"],
                             (("ordinal", "asc"),), ["value", "loaded_at"])
-    w = Window.partitionBy(*STATEMENT_KEY).orderBy("loaded_at", "batch_id")
-    paired = (per_load
-              .withColumn("old_value", F.lag("value").over(w))
-              .withColumn("old_batch_id", F.lag("batch_id").over(w)))
-    return (paired.where(F.col("old_batch_id").isNotNull()
-                         & ~F.col("old_value").eqNullSafe(F.col("value")))
+    paired = with_previous(per_load, STATEMENT_KEY, ["loaded_at", "batch_id"],
+                           ["value", "batch_id"])
+    return (paired.where(F.col("prev_batch_id").isNotNull()
+                         & ~F.col("prev_value").eqNullSafe(F.col("value")))
             .select(*STATEMENT_KEY, F.col("batch_id").alias("new_batch_id"),
-                    "old_batch_id", "old_value", F.col("value").alias("new_value"),
+                    F.col("prev_batch_id").alias("old_batch_id"),
+                    F.col("prev_value").alias("old_value"), F.col("value").alias("new_value"),
                     "loaded_at"))
 
 

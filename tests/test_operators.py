@@ -109,3 +109,14 @@ def test_bullets_and_name_detail_split(spark):
     assert rows_of(bullets) == [("x", 0, "패널: TV용"), ("x", 1, "필름(30%)"), ("x", 2, "a"), ("x", 3, "칩")]
     split = split_name_detail(bullets, "bullet").select("position", "name", "detail")
     assert rows_of(split) == [(0, "패널", "TV용"), (1, "필름", "30%)")]
+
+
+def test_previous_row_across_buckets_matches_a_plain_window(spark):
+    from pyspark.sql import Window
+    from corpfacts.operators.history import with_previous
+    rows = [("k" if i % 5 else "j", i, T0 + dt.timedelta(hours=7 * i)) for i in range(60)]
+    df = spark.createDataFrame(rows, "key string, v long, ts timestamp")
+    got = rows_of(with_previous(df, ["key"], ["ts", "v"], ["v"]).select("key", "v", "prev_v"))
+    w = Window.partitionBy("key").orderBy("ts", "v")
+    want = rows_of(df.withColumn("prev_v", F.lag("v").over(w)).select("key", "v", "prev_v"))
+    assert got == want
