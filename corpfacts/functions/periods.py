@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ESTIMATE_SUFFIX = r"\((E|P)\)$"
-_MONTH = r"(0[1-9]|1[0-2]|[1-9])"
 
 
 def _col(c) -> Column:
@@ -20,7 +19,9 @@ def _col(c) -> Column:
 
 def strip_estimate(c) -> Column:
     """The label without a trailing ``(E)`` or ``(P)`` marker."""
-    return F.regexp_replace(_col(c), r"\s*\((E|P)\)\s*$", "")
+    label = _col(c)
+    return F.when(label.contains("("),
+                  F.regexp_replace(label, r"\s*\((E|P)\)\s*$", "")).otherwise(label)
 
 
 def is_estimate(c) -> Column:
@@ -28,28 +29,26 @@ def is_estimate(c) -> Column:
     return F.coalesce(F.trim(_col(c)).rlike(ESTIMATE_SUFFIX), F.lit(False))
 
 
-def _first_of_month(year: Column, month: Column) -> Column:
-    return F.try_to_date(F.format_string("%s-%02d-01", year, month.cast("int")),
-                         "yyyy-MM-dd")
-
-
 def slash_month(c) -> Column:
-    """First day of the month for ``yyyy/MM`` or ``yyyy.MM`` (marker removed)."""
+    """First day of the month for ``yyyy/MM`` or ``yyyy.MM`` (marker removed).
+
+    A pattern guard admits only valid months, after which ``make_date`` on
+    the fixed positions is exact and cheap (no per-row formatting).
+    """
     text = F.trim(strip_estimate(c))
-    pattern = r"^([0-9]{4})[/.]" + _MONTH + "$"
-    year = F.regexp_extract(text, pattern, 1)
-    month = F.regexp_extract(text, pattern, 2)
-    return F.when(text.rlike(pattern), _first_of_month(year, month))
+    valid = text.rlike(r"^[0-9]{4}[/.](0[1-9]|1[0-2])$")
+    return F.when(valid, F.make_date(F.substring(text, 1, 4).cast("int"),
+                                     F.substring(text, 6, 2).cast("int"), F.lit(1)))
 
 
 def korean_month(c) -> Column:
     """First day of the month for ``yyyy년MM월`` or ``yy년MM월`` (20yy)."""
     text = F.trim(strip_estimate(c))
-    pattern = r"^([0-9]{2}|[0-9]{4})년\s*" + _MONTH + "월$"
+    pattern = r"^([0-9]{2}|[0-9]{4})년(0[1-9]|1[0-2])월$"
     year = F.regexp_extract(text, pattern, 1)
-    month = F.regexp_extract(text, pattern, 2)
-    full_year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).otherwise(year)
-    return F.when(text.rlike(pattern), _first_of_month(full_year, month))
+    month = F.regexp_extract(text, pattern, 2).cast("int")
+    full_year = F.when(F.length(year) == 2, F.lit(2000) + year.cast("int")).otherwise(year.cast("int"))
+    return F.when(text.rlike(pattern), F.make_date(full_year, month, F.lit(1)))
 
 
 def any_month(c) -> Column:
