@@ -102,19 +102,20 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     with_bucket = df.withColumn("_bucket", F.date_trunc(bucket, F.col(order[0])))
     part = keys + ["_bucket"]
     w = Window.partitionBy(*part).orderBy(*order)
-    inside = with_bucket
-    for c in carry:
-        inside = inside.withColumn(f"prev_{c}", F.lag(c).over(w))
-    inside = inside.withColumn("_first", F.row_number().over(w) == 1)
-    last = (with_bucket.groupBy(*part)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in carry]),
-                          F.struct(*[F.col(c) for c in order])).alias("_last")))
+    inside = with_bucket.select(
+        "*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+        (F.row_number().over(w) == 1).alias("_first"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last_in_bucket"))
+    # The summaries come from the windowed rows, so both branches share the
+    # one shuffle of the input.
+    last = inside.where("_last_in_bucket").select(
+        *part, F.struct(*[F.col(c) for c in carry]).alias("_last"))
     by_key = Window.partitionBy(*keys).orderBy("_bucket")
     bridges = (last.withColumn("_prev_last", F.lag("_last").over(by_key))
+               .where(F.col("_prev_last").isNotNull())
                .select(*[F.col(k).alias(f"_b_{k}") for k in part], "_prev_last"))
     cond = [inside[k].eqNullSafe(bridges[f"_b_{k}"]) for k in part]
-    joined = inside.join(bridges, cond, "left")
-    out = joined
+    out = inside.join(bridges, cond, "left")
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col("_prev_last")[c])
                              .otherwise(F.col(f"prev_{c}")))

@@ -41,3 +41,12 @@ def keep_primary_basis(facts: DataFrame, primary: DataFrame,
                        code: str = "code", basis: str = "basis") -> DataFrame:
     """Keep facts whose (company, canonical basis) is the company's primary one."""
     return facts.join(primary.select(code, basis), [code, basis], "left_semi")
+
+
+def except_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows of ``left`` that do not occur in ``right`` (whole-row, nulls equal).
+
+    ``EXCEPT DISTINCT``: both sides are hashed on every column, so it runs as
+    one shuffle join rather than a comparison of all pairs.
+    """
+    return left.subtract(right.select(*left.columns))

@@ -120,3 +120,13 @@ def test_previous_row_across_buckets_matches_a_plain_window(spark):
     w = Window.partitionBy("key").orderBy("ts", "v")
     want = rows_of(df.withColumn("prev_v", F.lag("v").over(w)).select("key", "v", "prev_v"))
     assert got == want
+
+
+def test_conform_and_except_rows(spark):
+    from corpfacts.operators.columns import conform
+    from corpfacts.operators.joins import except_rows
+    df = spark.createDataFrame([("a", 1, "x"), ("b", None, "y")], "code string, n int, junk string")
+    shaped = conform(df, {"n": "count", "code": "code"}, {"source": "exchange"})
+    assert shaped.columns == ["count", "code", "source"]
+    other = spark.createDataFrame([(None, "b", "exchange")], shaped.schema)
+    assert rows_of(except_rows(shaped, other)) == [(1, "a", "exchange")]
