@@ -28,8 +28,9 @@ KEY_FIGURES = {
     "total_equity": (BALANCE, "자본"),
 }
 
-# The moment of the audit view registered as a query.
-AUDIT_MOMENT = dt.datetime(2024, 10, 1, 0, 0, 0)
+# The moment of the audit view registered as a query, as wall-clock time
+# like the stored load times.
+AUDIT_MOMENT = "2024-10-01 00:00:00"
 
 
 def statement_history_from(rows: DataFrame, tracked: DataFrame) -> DataFrame:
@@ -49,9 +50,14 @@ def statement_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_history_as_of(spark: SparkSession, root: str,
-                            as_of: dt.datetime = AUDIT_MOMENT) -> DataFrame:
-    """The statement history as it stood at ``as_of`` (loads up to that moment)."""
-    rows = statement_rows(spark, root).where(F.col("loaded_at") <= F.lit(as_of))
+                            as_of: str | dt.datetime = AUDIT_MOMENT) -> DataFrame:
+    """The statement history as it stood at ``as_of`` (loads up to that moment).
+
+    ``as_of`` is wall-clock time, read in the session time zone exactly like
+    the stored load times, so the cut does not move with the time zone.
+    """
+    moment = F.lit(str(as_of)).cast("timestamp")
+    rows = statement_rows(spark, root).where(F.col("loaded_at") <= moment)
     return statement_history_from(rows, universe(spark, root))
 
 
