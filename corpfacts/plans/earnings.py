@@ -87,8 +87,17 @@ def primary_basis_from(series: DataFrame) -> DataFrame:
 
 
 def primary_basis(spark: SparkSession, root: str) -> DataFrame:
-    """The accounting basis each company reports first."""
-    return primary_basis_from(earnings_series(spark, root))
+    """The accounting basis each company reports first.
+
+    Which load of a period is newest does not matter here: every period key
+    with a parsed value keeps at least one row in the series, and the choice
+    depends only on (basis, frequency, period).  So the basis is one
+    map-side-combined aggregation over the loaded rows, without resolving
+    loads first.
+    """
+    rows = earnings_rows(spark, root).select(
+        "code", canonical_basis("basis_raw").alias("basis"), "frequency", "period")
+    return primary_basis_from(rows).join(universe(spark, root), "code", "left_semi")
 
 
 def earnings_latest_from(series: DataFrame, primary: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from corpfacts.operators.history import LOAD_ORDER, pick_per_key
 from corpfacts.operators.joins import keep_primary_basis
 from corpfacts.operators.reshape import rank_periods
 from corpfacts.plans.common import universe
-from corpfacts.plans.earnings import (ANNUAL, QUARTERLY, contains_any, earnings_series,
-                                      primary_basis_from)
+from corpfacts.plans.earnings import ANNUAL, QUARTERLY, contains_any, primary_basis
 from corpfacts.plans.facts import metric_source, with_parsed_value
 
 # Ratio items given in percent: returns (RO..) and rates (률/율), but not
@@ -47,7 +46,7 @@ MARKET_SHARE_TOTAL = "전체"
 
 
 def _primary(spark: SparkSession, root: str) -> DataFrame:
-    return primary_basis_from(earnings_series(spark, root))
+    return primary_basis(spark, root)
 
 
 # ---------------------------------------------------------------- ratios

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corpfacts.plans.common import universe
 from corpfacts.plans.companies import company_profile
-from corpfacts.plans.earnings import earnings_latest_from, earnings_series, primary_basis_from
+from corpfacts.plans.earnings import earnings_latest_from, earnings_series, primary_basis
 from corpfacts.plans.indicators import dupont_snapshot, long_term_indicators
 from corpfacts.plans.ratios import ratio_history, ratio_latest_from, ratio_series_from
 from corpfacts.session import materialize
@@ -53,7 +53,7 @@ def screening_table(spark: SparkSession, root: str) -> DataFrame:
     """
     tracked = universe(spark, root)
     series = materialize(earnings_series(spark, root))
-    primary = materialize(primary_basis_from(series))
+    primary = materialize(primary_basis(spark, root))
     ratios = materialize(ratio_latest_from(
         ratio_series_from(ratio_history(spark, root), primary, tracked)))
     return screening_table_from(materialize(long_term_indicators(spark, root)),
