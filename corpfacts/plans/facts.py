@@ -45,7 +45,3 @@ def monthly(df: DataFrame, label: str = "period") -> DataFrame:
 def statement_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "statement_rows")
 
-
-def label_item(df: DataFrame) -> DataFrame:
-    """Clean account labels in place."""
-    return df.withColumn("item", clean_item_label("item"))

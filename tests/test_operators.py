@@ -130,3 +130,13 @@ def test_conform_and_except_rows(spark):
     assert shaped.columns == ["count", "code", "source"]
     other = spark.createDataFrame([(None, "b", "exchange")], shaped.schema)
     assert rows_of(except_rows(shaped, other)) == [(1, "a", "exchange")]
+
+
+def test_top_k_and_unpivot(spark):
+    from corpfacts.operators.reshape import top_k_per_group, unpivot_metrics
+    df = spark.createDataFrame([("a", 1.0, None), ("a", 3.0, 2.0), ("b", 2.0, 5.0)],
+                               "k string, x double, y double")
+    top = top_k_per_group(df, ["k"], [F.col("x").desc()], 1)
+    assert rows_of(top.select("k", "x")) == [("a", 3.0), ("b", 2.0)]
+    long = unpivot_metrics(df.where("k = 'a'"), ["k"], drop_nulls=True)
+    assert rows_of(long) == [("a", "x", 1.0), ("a", "x", 3.0), ("a", "y", 2.0)]
