@@ -63,16 +63,20 @@ def rank_periods(df: DataFrame, keys: Sequence[str], period: str = "period",
                  max_rank: int | None = None, rank_col: str = "period_rank") -> DataFrame:
     """Rank each group's distinct periods newest first (1 = newest).
 
-    Calendar gaps are ignored.  The ranking runs over the distinct periods
-    only, which are few per group, and is joined back to the rows; the
-    rows themselves are never sorted within a group.
+    Calendar gaps are ignored.  Each group's distinct periods (one
+    company's reporting history, so a few dozen at most) are gathered by a
+    single aggregation whose partial sets are merged map-side, cut to the
+    newest ``max_rank``, and joined back to the rows; the fact rows
+    themselves are never sorted within a group.
     """
     keys = list(keys)
-    periods = df.select(*keys, period).where(F.col(period).isNotNull()).distinct()
-    w = Window.partitionBy(*keys).orderBy(F.col(period).desc())
-    ranked = periods.withColumn(rank_col, F.row_number().over(w))
+    newest_first = F.sort_array(F.collect_set(period), asc=False)
     if max_rank is not None:
-        ranked = ranked.where(F.col(rank_col) <= max_rank)
+        newest_first = F.slice(newest_first, 1, max_rank)
+    periods = (df.where(F.col(period).isNotNull()).groupBy(*keys)
+               .agg(newest_first.alias("_periods")))
+    ranked = (periods.select(*keys, F.posexplode("_periods").alias("_pos", period))
+              .select(*keys, period, (F.col("_pos") + 1).alias(rank_col)))
     return join_null_safe(df, ranked, keys + [period], "inner")
 
 
