@@ -46,13 +46,12 @@ def screening_table_from(long_term: DataFrame, earnings: DataFrame, ratios: Data
 def screening_table(spark: SparkSession, root: str) -> DataFrame:
     """Screening rows built straight from the raw tables.
 
-    The earnings series and the primary basis feed both the earnings and
-    the ratio blocks; they are built once and shared.  Each block is
-    checkpointed, so the final join plans over five small stored tables
-    rather than one very deep plan.
+    The primary basis feeds both the earnings and the ratio blocks; it is
+    built once and shared.  Each block is checkpointed, so the final join
+    plans over five small stored tables rather than one very deep plan.
     """
     tracked = universe(spark, root)
-    series = materialize(earnings_series(spark, root))
+    series = earnings_series(spark, root)
     primary = materialize(primary_basis(spark, root))
     ratios = materialize(ratio_latest_from(
         ratio_series_from(ratio_history(spark, root), primary, tracked)))
