@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Let Spark delete checkpoint files once their DataFrames are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stored pages can be hundreds of kilobytes; smaller Arrow batches keep
     # the page-parsing tasks' memory bounded.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
