@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpfacts.operators.history import LOAD_ORDER, pick_per_key, with_previous
+from corpfacts.operators.joins import join_null_safe
 from corpfacts.plans.common import universe
 from corpfacts.plans.facts import prepare_statement_rows, statement_rows
 
@@ -98,3 +99,30 @@ def key_figures_from(history: DataFrame) -> DataFrame:
 def key_figures(spark: SparkSession, root: str) -> DataFrame:
     """Revenue, profits, assets, liabilities and equity per company and period."""
     return key_figures_from(statement_history(spark, root))
+
+
+# Figures whose year-over-year change is reported.
+GROWTH_FIGURES = ["revenue", "operating_income", "net_income"]
+
+
+def key_figure_growth_from(figures: DataFrame) -> DataFrame:
+    """Year-over-year change of the headline flows per company, basis and period.
+
+    Each period is matched with the same period a year earlier by an
+    equi-join on the shifted month; growth is (now - then) / |then|, null
+    when either side is missing or the earlier figure is zero.
+    """
+    key = ["code", "basis", "frequency", "period"]
+    prior = figures.select("code", "basis", "frequency",
+                           F.add_months("period", 12).alias("period"),
+                           *[F.col(c).alias(f"_prior_{c}") for c in GROWTH_FIGURES])
+    joined = join_null_safe(figures.select(*key, *GROWTH_FIGURES), prior, key, "left")
+    growth = [F.when(F.col(f"_prior_{c}") != 0,
+                     (F.col(c) - F.col(f"_prior_{c}")) / F.abs(F.col(f"_prior_{c}")))
+              .alias(f"{c}_growth") for c in GROWTH_FIGURES]
+    return joined.select(*key, *growth)
+
+
+def key_figure_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year growth of revenue, operating income and net income."""
+    return key_figure_growth_from(key_figures(spark, root))
