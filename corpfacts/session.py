@@ -70,35 +70,6 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per application).
-
-    Zips the installed ``corpfacts`` package into the shared work folder and
-    adds it with ``addPyFile``, the same thing ``--py-files`` does at submit
-    time.  Only needed by steps that run Python on executors.
-    """
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(fresh_folder(spark, "pyfiles"), "corpfacts.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    rel = os.path.relpath(full, os.path.dirname(package_dir))
-                    archive.write(full, rel)
-    spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
-
-
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and continue from the copy.
 
