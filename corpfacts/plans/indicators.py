@@ -106,6 +106,8 @@ def indicator_series_from(history: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def indicator_series(spark: SparkSession, root: str) -> DataFrame:
+    """Indicator series per company, frequency and month: partial years and
+    month-less labels removed, items renamed to full names, percents scaled."""
     return indicator_series_from(indicator_history(spark, root), fiscal_months(spark, root))
 
 
@@ -173,6 +175,8 @@ def trimmed_mean_last10_from(series: DataFrame, periods: int = 10) -> DataFrame:
 
 
 def trimmed_mean_last10(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed means of the eight long-term metrics over each company's ten
+    newest periods (trailing and annual), for tracked companies."""
     series = indicator_series(spark, root).join(universe(spark, root), "code", "left_semi")
     return trimmed_mean_last10_from(series)
 

@@ -114,6 +114,8 @@ def ratio_latest_from(series: DataFrame) -> DataFrame:
 
 
 def ratio_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-quarter, year-ago-quarter, year-to-date and last-full-year ratio
+    values per company, basis and item (see ``RATIO_SLOTS``)."""
     return ratio_latest_from(ratio_series(spark, root))
 
 
