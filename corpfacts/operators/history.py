@@ -19,21 +19,6 @@ from pyspark.sql import functions as F
 LOAD_ORDER = (("loaded_at", "desc"), ("batch_id", "desc"), ("ordinal", "asc"))
 
 
-def _rank_struct(order: Sequence[tuple[str, str]], payload: Sequence[str]):
-    directions = {d for _, d in order}
-    use_min = directions == {"asc"}
-    fields = []
-    for i, (name, direction) in enumerate(order):
-        col = F.col(name)
-        if direction not in ("asc", "desc"):
-            raise ValueError(f"direction must be 'asc' or 'desc', got {direction!r}")
-        if direction == "asc" and not use_min:
-            col = -col
-        fields.append(col.alias(f"_rank{i}"))
-    fields += [F.col(c).alias(c) for c in payload]
-    return F.struct(*fields), use_min
-
-
 def pick_per_key(df: DataFrame, keys: Sequence[str],
                  order: Sequence[tuple[str, str]] = LOAD_ORDER,
                  columns: Sequence[str] | None = None) -> DataFrame:
@@ -42,14 +27,30 @@ def pick_per_key(df: DataFrame, keys: Sequence[str],
     ``order`` is a list of ``(column, 'asc'|'desc')``.  Mixed directions
     need numeric ascending columns (they are negated).  Null keys form a
     group of their own, as in an upsert.  The winning row is kept whole:
-    its nulls are not filled from other rows.
+    its nulls are not filled from other rows.  Order columns travel once in
+    the aggregation buffer and are read back from it.
     """
     keys = list(keys)
     payload = [c for c in (columns or df.columns) if c not in keys]
-    rank, use_min = _rank_struct(order, payload)
-    best = F.min(rank) if use_min else F.max(rank)
+    directions = {d for _, d in order}
+    if not directions <= {"asc", "desc"}:
+        raise ValueError(f"directions must be 'asc' or 'desc', got {sorted(directions)}")
+    use_min = directions == {"asc"}
+    fields, read_back = [], {}
+    for i, (name, direction) in enumerate(order):
+        negate = direction == "asc" and not use_min
+        fields.append((-F.col(name) if negate else F.col(name)).alias(f"_rank{i}"))
+        read_back[name] = (f"_rank{i}", negate)
+    fields += [F.col(c).alias(c) for c in payload if c not in read_back]
+    best = F.min(F.struct(*fields)) if use_min else F.max(F.struct(*fields))
     winners = df.groupBy(*keys).agg(best.alias("_best"))
-    return winners.select(*keys, *[F.col("_best")[c].alias(c) for c in payload])
+
+    def value(c):
+        if c in read_back:
+            field, negate = read_back[c]
+            return -F.col("_best")[field] if negate else F.col("_best")[field]
+        return F.col("_best")[c]
+    return winners.select(*keys, *[value(c).alias(c) for c in payload])
 
 
 def newest_wins(df: DataFrame, keys: Sequence[str],
