@@ -30,14 +30,6 @@ CHANGES = "changes"
 BATCH = "batch"
 
 
-def _rank_struct(order, payload):
-    fields = []
-    for i, (name, direction) in enumerate(order):
-        col = F.col(name) if direction == "desc" else -F.col(name)
-        fields.append(col.alias(f"_rank{i}"))
-    return F.struct(*fields, *[F.col(c).alias(c) for c in payload])
-
-
 def stream_source(spark: SparkSession, path: str, table: str,
                   files_per_batch: int | None = None) -> DataFrame:
     """A file stream with the raw table's declared schema.
@@ -66,10 +58,13 @@ def _write_changes(target: str):
 
 def run_keyed_stream(rows: DataFrame, keys, order, payload, target: str,
                      checkpoint: str, available_now: bool = True):
-    """Start the stateful newest-per-key stream; returns the streaming query."""
-    best = (rows.groupBy(*keys).agg(F.max(_rank_struct(order, payload)).alias("_best"))
-            .select(*keys, *[F.col("_best")[c].alias(c) for c in payload],
-                    *[F.col("_best")[f"_rank{i}"].alias(f"_rank{i}") for i in range(len(order))]))
+    """Start the stateful newest-per-key stream; returns the streaming query.
+
+    The state holds one winning row per key (order columns included, so
+    the change log can be merged with the same rule).
+    """
+    columns = list(dict.fromkeys(list(payload) + [name for name, _ in order]))
+    best = pick_per_key(rows, keys, order, columns)
     writer = (best.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_write_changes(target)))
@@ -80,8 +75,7 @@ def run_keyed_stream(rows: DataFrame, keys, order, payload, target: str,
 def read_keyed_result(spark: SparkSession, target: str, keys, order, payload) -> DataFrame:
     """The current table: the newest change of every key across micro-batches."""
     changes = spark.read.parquet(os.path.join(target, CHANGES))
-    rank_order = tuple((f"_rank{i}", "desc") for i in range(len(order)))
-    return pick_per_key(changes, keys, rank_order, payload).select(*keys, *payload)
+    return pick_per_key(changes, keys, order, list(payload)).select(*keys, *payload)
 
 
 # ------------------------------------------------------------ statements
@@ -157,20 +151,12 @@ def valuation_stream(spark: SparkSession, source_path: str, universe_df: DataFra
     lines = (stream_source(spark, source_path, "market_files", files_per_batch)
              .where(F.col("kind") == "valuation"))
     rows = valuation_rows(lines).join(universe_df, "code", "left_semi")
-    best = (rows.groupBy(*VALUATION_KEY)
-            .agg(F.max(F.struct("file_name", "line_no",
-                                *[F.col(c) for c in VALUATION_PAYLOAD])).alias("_best"))
-            .select(*VALUATION_KEY, *[F.col("_best")[c].alias(c)
-                                      for c in ["file_name", "line_no"] + VALUATION_PAYLOAD]))
-    writer = (best.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_changes(target)))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return run_keyed_stream(rows, VALUATION_KEY, VALUATION_ORDER, VALUATION_PAYLOAD, target,
+                            checkpoint, available_now)
 
 
 def valuation_stream_result(spark: SparkSession, target: str) -> DataFrame:
-    changes = spark.read.parquet(os.path.join(target, CHANGES))
-    return (pick_per_key(changes, VALUATION_KEY, VALUATION_ORDER, VALUATION_PAYLOAD)
+    return (read_keyed_result(spark, target, VALUATION_KEY, VALUATION_ORDER, VALUATION_PAYLOAD)
             .select(*VALUATION_COLUMNS))
 
 
