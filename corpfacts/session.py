@@ -45,21 +45,24 @@ def build_session(master: str | None = None, app_name: str = "corpfacts",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  Only a local-mode session without
-    the setting gets a fresh folder of its own; a cluster must name a shared
-    folder, since executors on other hosts cannot see a local one.
+    Taken from ``spark.checkpoint.dir``, else from the checkpoint folder
+    already set on the SparkContext.  Only a local-mode session with neither
+    gets a fresh folder of its own (set with ``setCheckpointDir``); a cluster
+    must name a shared folder, since executors on other hosts cannot see a
+    local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every "
                 "executor can reach")
         root = tempfile.mkdtemp(prefix="corpfacts-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
