@@ -39,7 +39,8 @@ def parse_value(c) -> Column:
     Parses through an exact decimal so ``1,234.5`` is exactly 1234.5.
     """
     text = number_text(c)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(EXACT).cast("double"))
+    return F.when(text.rlike(PLAIN_DECIMAL),
+                  F.coalesce(text.try_cast(EXACT).cast("double"), text.try_cast("double")))
 
 
 def parse_exact(c) -> Column:

@@ -80,3 +80,30 @@ def test_text_cleaning(spark):
 def test_code_padding(spark):
     assert one_column(spark, ["7", "000007", "1234567", None], pad_code) == [
         "000007", "000007", "1234567", None]
+
+
+def _plain_decimal(text):
+    """The parsing rule written out in Python, for comparison."""
+    import re
+    if text is None:
+        return None
+    stripped = text.replace(",", "").replace("%", "")
+    return float(stripped) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", stripped) else None
+
+
+def test_parse_value_agrees_with_the_rule_on_generated_text(spark):
+    from hypothesis import given, settings, HealthCheck
+    from hypothesis import strategies as st
+
+    samples = []
+
+    @settings(max_examples=300, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.one_of(st.none(), st.text(alphabet="0123456789,.%-+ N/A()e", max_size=9)))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    samples += ["1" * 40, "-" + "9" * 30 + ".5"]
+    got = one_column(spark, samples, parse_value)
+    for text, value in zip(samples, got):
+        assert value == _plain_decimal(text), text
