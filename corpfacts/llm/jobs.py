@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpfacts.session import fresh_folder
 
 PACKAGE_PARENT = str(Path(__file__).resolve().parents[2])
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

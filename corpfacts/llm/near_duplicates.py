@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from corpfacts.llm.components import connected_components
 from corpfacts.llm.jobs import documents, map_batches, small_batches, stored
 from corpfacts.llm.shingles import shingle_set, text_bytes
-from corpfacts.llm.sketches import plausibly_similar, sketch_sets
+from corpfacts.llm.sketches import plausible_pairs, plausibly_similar, sketch_sets
 
 BANDS = 28
 BAND_REGISTERS = 4
@@ -35,6 +35,8 @@ ESTIMATE_SLACK = 0.19
 CHUNK_MEMBERS = 1000
 CHUNK_SHINGLES = 2_000_000
 COLUMNS_AT_ONCE = 4096
+SMALL_GROUP = 64
+PAIRS_AT_ONCE = 20_000
 
 
 def _sketches(width: int) -> Callable:
@@ -89,25 +91,70 @@ def _forest(ids: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids[order][away], ids[order][labels[away]]
 
 
+def _edges(first: np.ndarray, second: np.ndarray) -> Iterator[pa.RecordBatch]:
+    if len(first):
+        yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in (first, second)],
+                                         ["a", "b"])
+
+
 def _links(decide: Callable[[pa.Table], np.ndarray]) -> Callable:
     """A task that decides which members of each group are linked."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             if group.num_rows > 1:
-                found = _forest(group.column("id").to_numpy(), decide(group))
-                if len(found[0]):
-                    yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in found],
-                                                     ["a", "b"])
+                yield from _edges(*_forest(group.column("id").to_numpy(), decide(group)))
     return link
 
 
+def _small_group_links(groups: list[pa.Table], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Likely links of many small groups at once, as a forest for each."""
+    sizes = np.array([group.num_rows for group in groups])
+    ids, registers, shingles = _sketch_arrays(pa.concat_tables(groups))
+    order = np.lexsort((ids, np.repeat(np.arange(len(groups)), sizes)))
+    ids, registers, shingles = ids[order], registers[order], shingles[order]
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    partners = ends - np.arange(len(ids)) - 1
+    first = np.repeat(np.arange(len(ids)), partners)
+    second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(partners) - partners, partners)
+    likely = np.concatenate([
+        plausible_pairs(registers[first[at:at + PAIRS_AT_ONCE]], shingles[first[at:at + PAIRS_AT_ONCE]],
+                        registers[second[at:at + PAIRS_AT_ONCE]], shingles[second[at:at + PAIRS_AT_ONCE]],
+                        similarity) for at in range(0, len(first), PAIRS_AT_ONCE)])
+    first, second = first[likely], second[likely]
+    roots = np.arange(len(ids))
+    while True:
+        lowest = np.minimum(roots[first], roots[second])
+        if (lowest == roots[first]).all() and (lowest == roots[second]).all():
+            break
+        np.minimum.at(roots, first, lowest)
+        np.minimum.at(roots, second, lowest)
+    away = roots != np.arange(len(ids))
+    yield from _edges(ids[away], ids[roots[away]])
+
+
+def _sketch_arrays(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    registers = np.frombuffer(b"".join(group.column("registers").to_pylist()), dtype=np.uint16)
+    return (group.column("id").to_numpy(), registers.reshape(group.num_rows, -1),
+            group.column("n_shingles").to_numpy().astype(np.float64))
+
+
 def _likely_links(similarity: float) -> Callable:
-    def decide(group: pa.Table) -> np.ndarray:
-        registers = np.frombuffer(b"".join(group.column("registers").to_pylist()),
-                                  dtype=np.uint16).reshape(group.num_rows, -1)
-        sizes = group.column("n_shingles").to_numpy().astype(np.float64)
-        return plausibly_similar(registers, sizes, registers, sizes, similarity)
-    return decide
+    """A task that links members whose estimated similarity is at least ``similarity``."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small, pairs = [], 0
+        for group in _groups(batches):
+            if group.num_rows > SMALL_GROUP:
+                ids, registers, shingles = _sketch_arrays(group)
+                yield from _edges(*_forest(ids, plausibly_similar(registers, shingles, similarity)))
+            elif group.num_rows > 1:
+                small.append(group)
+                pairs += group.num_rows ** 2 // 2
+                if pairs > 10 * PAIRS_AT_ONCE:
+                    yield from _small_group_links(small, similarity)
+                    small, pairs = [], 0
+        if small:
+            yield from _small_group_links(small, similarity)
+    return link
 
 
 def exact_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -152,9 +199,9 @@ def _in_chunks(members: DataFrame, sizes: DataFrame, key: str, spread: Column) -
                     F.greatest("own", "other").alias("high"), "id"))
 
 
-def _by_group(rows: DataFrame, decide: Callable) -> DataFrame:
+def _by_group(rows: DataFrame, link: Callable) -> DataFrame:
     keys = ["group", "low", "high"]
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), _links(decide),
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), link,
                        "a long, b long")
 
 
@@ -198,7 +245,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                                             F.sum("n_shingles").alias("shingles"))
     members = (_in_chunks(clusters.select("id", "cluster"), sizes, "cluster", chunks)
                .join(texts, "id").select("group", "low", "high", "id", "text"))
-    components = connected_components(_by_group(members, _true_links(words, percent)))
+    components = connected_components(_by_group(members, _links(_true_links(words, percent))))
 
     roots = stored(classes.select("set_key", F.col("id").alias("node"))
                    .join(components, "node", "left")

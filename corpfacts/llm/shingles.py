@@ -77,7 +77,8 @@ def shingle_set(data: np.ndarray, width: int) -> np.ndarray:
     runs = np.full(len(words) - size + 1, size, dtype=np.uint64)
     for at in range(size):
         runs = mix(runs + words[at:at + len(runs)])
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.concatenate(([True], runs[1:] != runs[:-1]))]
 
 
 def text_bytes(column) -> list[np.ndarray]:

@@ -52,24 +52,37 @@ def _slope(share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return -np.log(rest) / math.log(BASE), factor / rest / math.log(BASE)
 
 
-def plausibly_similar(registers: np.ndarray, sizes: np.ndarray, others: np.ndarray,
-                      other_sizes: np.ndarray, similarity: float) -> np.ndarray:
-    """Matrix: is the joint maximum-likelihood estimate of two sets at least ``similarity``?
+def _plausible(larger: np.ndarray, equal: np.ndarray, registers: int, sizes: np.ndarray,
+               other_sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Is the joint maximum-likelihood estimate of two sets at least ``similarity``?
 
     The likelihood of (registers larger, smaller, equal) is concave in the Jaccard
     similarity, so its slope at ``similarity`` tells on which side the maximum lies.
     """
-    larger = np.empty((len(registers), len(others)), dtype=np.float64)
-    equal = np.empty_like(larger)
-    for row, own in enumerate(registers):
-        larger[row] = np.count_nonzero(own > others, axis=1)
-        equal[row] = np.count_nonzero(own == others, axis=1)
-    smaller = registers.shape[1] - larger - equal
-    share = sizes[:, None] / (sizes[:, None] + other_sizes[None, :])
+    share = sizes / (sizes + other_sizes)
     possible = np.minimum(share, 1 - share) / np.maximum(share, 1 - share) >= similarity
     up, up_slope = _slope(np.maximum(share - (1 - share) * similarity, 1e-12))
     down, down_slope = _slope(np.maximum(1 - share - share * similarity, 1e-12))
-    slope = (-larger * (1 - share) * up_slope / up - smaller * share * down_slope / down
+    slope = (-larger * (1 - share) * up_slope / up
+             - (registers - larger - equal) * share * down_slope / down
              + equal * ((1 - share) * up_slope + share * down_slope)
              / np.maximum(1 - up - down, 1e-12))
     return possible & (slope >= 0)
+
+
+def plausible_pairs(registers: np.ndarray, sizes: np.ndarray, others: np.ndarray,
+                    other_sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """For each row: may the two sets be as similar as ``similarity``?"""
+    return _plausible(np.count_nonzero(registers > others, axis=1),
+                      np.count_nonzero(registers == others, axis=1),
+                      registers.shape[1], sizes, other_sizes, similarity)
+
+
+def plausibly_similar(registers: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Matrix: which sets of a group may be as similar as ``similarity``?"""
+    larger = np.empty((len(registers), len(registers)))
+    equal = np.empty_like(larger)
+    for row, own in enumerate(registers):
+        larger[row] = np.count_nonzero(own > registers, axis=1)
+        equal[row] = np.count_nonzero(own == registers, axis=1)
+    return _plausible(larger, equal, registers.shape[1], sizes[:, None], sizes[None, :], similarity)
