@@ -59,7 +59,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, cache: str, id_col: str =
     misses = texts.join(owners, F.col("id").eqNullSafe(F.col("owner"))
                         & (F.col("digest") == F.col("missing")), "left_semi")
     counted = map_batches(misses.select("digest", "text"), _count(definition),
-                          "digest binary, n_tokens long")
+                          "digest binary, n_tokens long").dropDuplicates(["digest"])
     (counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens")
      .write.mode("append").parquet(cache))
     return rows.join(stored(known(), "known-counts"), "digest").select("id", "n_bytes", "n_tokens")
