@@ -16,8 +16,6 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Text that stands for a missing figure on the crawled pages.
 MISSING_MARKERS = ["-", "", "N/A", "(-)"]
 
-EXACT = "decimal(38,10)"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -34,19 +32,9 @@ def is_plain_decimal(c) -> Column:
 
 
 def parse_value(c) -> Column:
-    """Clean numeric value as double; anything that is not a plain decimal is null.
-
-    Parses through an exact decimal so ``1,234.5`` is exactly 1234.5.
-    """
-    text = number_text(c)
-    return F.when(text.rlike(PLAIN_DECIMAL),
-                  F.coalesce(text.try_cast(EXACT).cast("double"), text.try_cast("double")))
-
-
-def parse_exact(c) -> Column:
-    """As :func:`parse_value` but keeps the exact decimal, for sums."""
+    """Clean numeric value as the nearest double; what is not a plain decimal is null."""
     text = number_text(c)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(EXACT))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
 def is_marker(c) -> Column:
@@ -57,10 +45,11 @@ def is_marker(c) -> Column:
 def parse_integer(c) -> Column:
     """Integer read of a value with thousands separators; sign kept.
 
-    Fractions are truncated toward zero; text that is not a number is null.
+    Fractions are cut off.  Text that is not a number, or a number beyond 64 bits,
+    is null.
     """
     text = F.translate(_col(c), ",", "")
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(EXACT).cast("long"))
+    return F.when(text.rlike(PLAIN_DECIMAL), F.substring_index(text, ".", 1).try_cast("long"))
 
 
 def parse_integer_or_zero(c) -> Column:
@@ -78,8 +67,7 @@ def parse_double_or_zero(c) -> Column:
     raw = _col(c)
     text = F.translate(raw, ",", "")
     return (F.when(raw.isNull() | F.trim(raw).isin("", "-"), F.lit(0.0))
-            .otherwise(F.when(text.rlike(PLAIN_DECIMAL),
-                              text.try_cast(EXACT).cast("double"))))
+            .otherwise(F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))))
 
 
 def digits_number(c) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpfacts.operators.joins import join_null_safe
@@ -41,22 +41,32 @@ def drop_null_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*[f"`{c}`" for c in df.columns if c in keep or counts[c] > 0])
 
 
+def _mean_of(values: Column) -> Column:
+    """Mean of an array of doubles, added in its order; null for an empty one."""
+    total = F.aggregate(values, F.lit(0.0), lambda sum_, value: sum_ + value)
+    return F.when(F.size(values) > 0, total / F.size(values))
+
+
+def steady_mean(value: str) -> Column:
+    """Mean of a group's values, added in ascending order: the same on every run.
+
+    For groups of few values, such as the stored figures of one company and item.
+    """
+    return _mean_of(F.sort_array(F.collect_list(F.col(value).cast("double"))))
+
+
 def trimmed_mean(df: DataFrame, keys: Sequence[str], value: str = "value",
                  alias: str = "value") -> DataFrame:
     """Mean after removing one maximum and one minimum value.
 
-    Nulls are ignored; with fewer than three values the result is null.
-    Sums are exact decimals and the division happens once, in double.
-    All four aggregates are combined on the map side.
+    Nulls are ignored; with fewer than three values the result is null.  A group is one
+    company's history of a figure, so its values fit in one row.
     """
-    exact = F.col(value).cast("decimal(38,10)")
-    stats = df.groupBy(*keys).agg(
-        F.count(value).alias("_n"), F.sum(exact).alias("_sum"),
-        F.max(exact).alias("_max"), F.min(exact).alias("_min"))
-    mean = F.when(F.col("_n") >= 3,
-                  (F.col("_sum") - F.col("_max") - F.col("_min")).cast("double")
-                  / (F.col("_n") - 2))
-    return stats.select(*keys, mean.alias(alias))
+    ordered = F.sort_array(F.collect_list(F.col(value).cast("double")))
+    return (df.groupBy(*keys).agg(ordered.alias("_values"))
+            .select(*keys, F.when(F.size("_values") >= 3,
+                                  _mean_of(F.slice("_values", F.lit(2), F.size("_values") - 2)))
+                    .alias(alias)))
 
 
 def rank_periods(df: DataFrame, keys: Sequence[str], period: str = "period",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from corpfacts.functions.periods import korean_month
 from corpfacts.functions.values import parse_value
 from corpfacts.operators.history import LOAD_ORDER, pick_per_key
-from corpfacts.operators.reshape import rank_periods, trimmed_mean
+from corpfacts.operators.reshape import rank_periods, steady_mean, trimmed_mean
 from corpfacts.plans.common import universe
 from corpfacts.plans.earnings import ANNUAL, QUARTERLY, TRAILING, contains_any
 from corpfacts.plans.facts import metric_source, with_parsed_value
@@ -209,8 +209,7 @@ def snapshot_mean_distinct(spark: SparkSession, root: str) -> DataFrame:
             .select("code", "item", parse_value("value").alias("num"))
             .where(F.col("num").isNotNull())
             .distinct())
-    mean = rows.groupBy("code", "item").agg(
-        F.avg(F.col("num").cast("decimal(38,10)")).cast("double").alias("value"))
+    mean = rows.groupBy("code", "item").agg(steady_mean("num").alias("value"))
     percent = contains_any(F.col("item"), INDICATOR_PERCENT_WORDS)
     return mean.select("code", "item",
                        F.when(percent, F.col("value") / 100).otherwise(F.col("value")).alias("value"))

@@ -98,7 +98,7 @@ def missing_trade_days(spark: SparkSession, root: str) -> DataFrame:
     holidays = reference_list(spark, root, "holidays", ("day",)).select(
         F.col("day").alias("trade_date"))
     loaded = market_lines(spark, root, "valuation").select(
-        compact_day("trade_date").alias("trade_date"))
+        compact_day("trade_date").alias("trade_date")).distinct()
     remaining = (days.join(holidays, "trade_date", "left_anti")
                  .join(loaded, "trade_date", "left_anti"))
     return remaining.orderBy(F.col("trade_date").desc())

@@ -45,7 +45,7 @@ def publish_wide(long: DataFrame, index: Sequence[str], name, value: str, path:
     named = long.withColumn("_name", name)
     names = [r[0] for r in named.select("_name").where(F.col("_name").isNotNull())
              .distinct().orderBy("_name").collect()]
-    wide = named.groupBy(*index).pivot("_name", names).agg(F.first(value, ignorenulls=True))
+    wide = named.groupBy(*index).pivot("_name", names).agg(F.avg(value))
     wide = drop_null_columns(wide, keep=index)
     write_table(wide, path)
     return read_current(spark_of(long), path)

@@ -10,7 +10,7 @@ from corpfacts.functions.periods import is_estimate, slash_month
 from corpfacts.functions.values import parse_value
 from corpfacts.operators.history import LOAD_ORDER, pick_per_key
 from corpfacts.operators.joins import keep_primary_basis
-from corpfacts.operators.reshape import rank_periods
+from corpfacts.operators.reshape import rank_periods, steady_mean
 from corpfacts.plans.common import universe
 from corpfacts.plans.earnings import ANNUAL, QUARTERLY, contains_any, primary_basis
 from corpfacts.plans.facts import metric_source, with_parsed_value
@@ -91,7 +91,7 @@ def ratio_series_from(history: DataFrame, primary: DataFrame, tracked: DataFrame
          .otherwise(F.col("item")).alias("item"),
         "value")
     mean = (restated.groupBy("code", "basis", "frequency", "period", "item")
-            .agg(F.avg(F.col("value").cast("decimal(38,10)")).cast("double").alias("value")))
+            .agg(steady_mean("value").alias("value")))
     percent = contains_any(F.col("item"), RATIO_PERCENT_WORDS) & ~F.col("item").contains(RATIO_NOT_PERCENT)
     return mean.withColumn("value", F.when(percent, F.col("value") / 100).otherwise(F.col("value")))
 

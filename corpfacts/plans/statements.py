@@ -54,10 +54,11 @@ def statement_history_as_of(spark: SparkSession, root: str,
                             as_of: str | dt.datetime = AUDIT_MOMENT) -> DataFrame:
     """The statement history as it stood at ``as_of`` (loads up to that moment).
 
-    ``as_of`` is wall-clock time, read in the session time zone exactly like
-    the stored load times, so the cut does not move with the time zone.
+    ``as_of`` is wall-clock time like the stored load times.  Files keep those without
+    a zone and Spark reads them as UTC, so ``as_of`` is taken as UTC too, whatever the
+    session's time zone.
     """
-    moment = F.lit(str(as_of)).cast("timestamp")
+    moment = F.lit(f"{as_of}+00:00").cast("timestamp")
     rows = statement_rows(spark, root).where(F.col("loaded_at") <= moment)
     return statement_history_from(rows, universe(spark, root))
 

@@ -13,17 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from corpfacts.sources.files import names_in
+
 VERSION = "version"
+# Spark leaves this file in a folder once a write is complete.
+COMPLETE = "_SUCCESS"
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of all versions below ``path``, complete or not."""
+    return [int(name.removeprefix(f"{VERSION}=")) for name in names_in(spark, path)
+            if name.startswith(f"{VERSION}=")]
+
+
+def _version_path(path: str, version: int) -> str:
+    return os.path.join(path, f"{VERSION}={version}")
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
-    """Greatest version number stored at ``path``, or None if empty."""
-    try:
-        versions = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
-        return None
-    row = versions.select(F.max(VERSION).alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    """Greatest complete version number stored at ``path``, or None if there is none."""
+    return next((version for version in sorted(_versions(spark, path), reverse=True)
+                 if COMPLETE in names_in(spark, _version_path(path, version))), None)
 
 
 def has_table(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
@@ -36,27 +46,24 @@ def has_table(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
 
 
 def write_table(df: DataFrame, path: str) -> int:
-    """Store ``df`` as the next version of the table at ``path``.
+    """Store ``df`` as the next version of the table at ``path``; returns its number.
 
-    Appending a new partition leaves the version being read untouched,
-    which is what lets an upsert read the old history and write the new one
-    in the same job.  Returns the version written.
+    A new folder leaves the version being read untouched, which is what lets an upsert
+    read the old history and write the new one in the same job.  Spark marks the folder
+    once every task has committed, so a version cut short is never read.  An empty
+    result is a version too.  Old versions stay until their owner removes them.
     """
-    spark = df.sparkSession
-    previous = current_version(spark, path)
-    version = 0 if previous is None else previous + 1
-    (df.withColumn(VERSION, F.lit(version))
-       .write.mode("append").partitionBy(VERSION).parquet(path))
+    version = max(_versions(df.sparkSession, path), default=-1) + 1
+    df.write.parquet(_version_path(path, version))
     return version
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The newest version of a table written by :func:`write_table`."""
+    """The newest complete version of a table written by :func:`write_table`."""
     version = current_version(spark, path)
     if version is None:
         raise FileNotFoundError(path)
-    return (spark.read.option("basePath", path).parquet(path)
-            .where(F.col(VERSION) == version).drop(VERSION))
+    return spark.read.parquet(_version_path(path, version))
 
 
 def write_snapshot(df: DataFrame, path: str, snapshot_id: str,

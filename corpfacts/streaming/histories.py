@@ -23,6 +23,7 @@ from corpfacts.plans.common import universe
 from corpfacts.plans.facts import prepare_statement_rows
 from corpfacts.plans.market import PRICE_COLUMNS, VALUATION_COLUMNS, valuation_rows
 from corpfacts.plans.statements import HISTORY_COLUMNS, STATEMENT_KEY
+from corpfacts.sources.files import is_folder
 from corpfacts.sources.schemas import RAW_SCHEMAS
 from corpfacts.sources.tables import table_path
 
@@ -42,7 +43,7 @@ def stream_source(spark: SparkSession, path: str, table: str,
     reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_folder(spark, path):
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

@@ -107,3 +107,13 @@ def test_parse_value_agrees_with_the_rule_on_generated_text(spark):
     got = one_column(spark, samples, parse_value)
     for text, value in zip(samples, got):
         assert value == _plain_decimal(text), text
+
+
+def test_long_numbers_keep_their_digits(spark):
+    values = ["0.123456789012", "0.00000000001", "1" + "0" * 30]
+    assert one_column(spark, values, parse_value) == [0.123456789012, 1e-11, 1e30]
+
+
+def test_whole_numbers_are_cut_not_rounded_and_never_overflow(spark):
+    values = ["0.99999999999999", "-7.9", "12345678901234567890", "9223372036854775807"]
+    assert one_column(spark, values, parse_integer_or_zero) == [0, -7, None, 9223372036854775807]

@@ -6,7 +6,7 @@ import datetime as dt
 
 from corpfacts.plans import (companies, earnings, indicators, market, ratios, statements,
                              texts)
-from tests.conftest import rows_of
+from tests.conftest import data_dir, rows_of
 
 T = dt.datetime(2024, 3, 1)
 
@@ -168,3 +168,15 @@ def test_sections_require_all_headings(spark, make_root):
     root = make_root({"company_texts": texts_rows})
     got = rows_of(texts.company_sections(spark, root, {"s1": "one", "s2": "two"}))
     assert got == [("A", "x", "x")]
+
+
+def test_history_as_of_does_not_move_with_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    counts = []
+    try:
+        for name in ("UTC", "Asia/Seoul"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            counts.append(statements.statement_history_as_of(spark, data_dir("sf0.001")).count())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert counts[0] == counts[1] > 0

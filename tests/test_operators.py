@@ -140,3 +140,9 @@ def test_top_k_and_unpivot(spark):
     assert rows_of(top.select("k", "x")) == [("a", 3.0), ("b", 2.0)]
     long = unpivot_metrics(df.where("k = 'a'"), ["k"], drop_nulls=True)
     assert rows_of(long) == [("a", "x", 1.0), ("a", "x", 3.0), ("a", "y", 2.0)]
+
+
+def test_trimmed_mean_takes_very_large_values(spark):
+    rows = spark.createDataFrame([("a", 1e30), ("a", 2.0), ("a", 4.0), ("a", 1.0), ("b", 1.0)],
+                                 "code string, value double")
+    assert rows_of(trimmed_mean(rows, ["code"])) == [("a", 3.0), ("b", None)]

@@ -24,6 +24,23 @@ def test_versions_never_overwrite_the_table_being_read(spark, tmp_path):
     assert rows_of(read_current(spark, path)) == [(2,)]
 
 
+def test_an_empty_result_becomes_the_current_version(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_table(spark.createDataFrame([(1,)], "x int"), path)
+    write_table(spark.createDataFrame([], "x int"), path)
+    assert read_current(spark, path).schema.names == ["x"]
+    assert rows_of(read_current(spark, path)) == []
+
+
+def test_a_version_cut_short_is_ignored_and_not_reused(spark, tmp_path):
+    path = tmp_path / "t"
+    write_table(spark.createDataFrame([(1,)], "x int"), str(path))
+    (path / "version=1").mkdir()
+    assert rows_of(read_current(spark, str(path))) == [(1,)]
+    assert write_table(spark.createDataFrame([(2,)], "x int"), str(path)) == 2
+    assert rows_of(read_current(spark, str(path))) == [(2,)]
+
+
 def test_snapshot_labels_replace_only_themselves(spark, tmp_path):
     path = str(tmp_path / "snaps")
     write_snapshot(spark.createDataFrame([(1,)], "x int"), path, "001")
