@@ -1,14 +1,13 @@
 """Histories kept current by Structured Streaming.
 
-Each stream cleans arriving rows and keeps, per business key, the winning
-row in the state store (a streaming ``max`` of a struct whose first fields
-are the ordering).  A row that arrives late with an older load time can
-never displace a newer one, whatever the arrival order.
-
-Each micro-batch writes the keys it changed to ``changes/batch=<id>`` with
-dynamic partition overwrite, so a batch replayed after a failure rewrites
-the same folder instead of adding a copy; the checkpoint records which
-input files were consumed.  The current table is the newest change per key.
+Each micro-batch cleans the arriving rows, reduces them to the winning row per
+business key and writes those to ``changes/batch=<id>``.  The current table is
+the winner of all batches by the same order, so a row that arrives late with an
+older load time never displaces a newer one.  Nothing is held in a state store,
+however many keys there are; the log never has more rows than the input.
+
+A batch replayed after a failure rewrites its own folder instead of adding a
+copy; the checkpoint records which input files were consumed.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from corpfacts.sources.tables import table_path
 
 CHANGES = "changes"
 BATCH = "batch"
+NO_BATCH = -1
 
 
 def stream_source(spark: SparkSession, path: str, table: str,
@@ -49,26 +49,23 @@ def stream_source(spark: SparkSession, path: str, table: str,
     return reader.parquet(path)
 
 
-def _write_changes(target: str):
-    def write(batch_df: DataFrame, batch_id: int) -> None:
-        (batch_df.withColumn(BATCH, F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(os.path.join(target, CHANGES)))
-    return write
-
-
 def run_keyed_stream(rows: DataFrame, keys, order, payload, target: str,
                      checkpoint: str, available_now: bool = True):
-    """Start the stateful newest-per-key stream; returns the streaming query.
+    """Start logging the newest row per key of each batch; returns the streaming query.
 
-    The state holds one winning row per key (order columns included, so
-    the change log can be merged with the same rule).
+    The log keeps the order columns too, so it can be merged with the same rule.
     """
-    columns = list(dict.fromkeys(list(payload) + [name for name, _ in order]))
-    best = pick_per_key(rows, keys, order, columns)
-    writer = (best.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_changes(target)))
+    changes = os.path.join(target, CHANGES)
+    columns = list(dict.fromkeys([*payload, *(name for name, _ in order)]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (pick_per_key(batch, keys, order, columns)
+         .write.mode("overwrite").parquet(f"{changes}/{BATCH}={batch_id}"))
+
+    # A batch without rows names the columns, so a stream that got none reads as empty.
+    no_rows = rows.sparkSession.createDataFrame([], rows.schema)
+    write(no_rows, NO_BATCH)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -79,3 +79,12 @@ def test_valuation_stream_equals_batch(spark, tmp_path):
     root = data_dir("odd")
     streamed = histories.valuation_stream_table(spark, root, str(tmp_path / "work"))
     assert rows_of(streamed) == rows_of(market.daily_valuation(spark, root))
+
+
+def test_streams_without_rows_give_empty_tables(spark, tmp_path):
+    landing, table, checkpoint = (str(tmp_path / n) for n in ("landing", "table", "checkpoint"))
+    spark.createDataFrame([], RAW_SCHEMAS["price_bars"]).write.parquet(landing)
+    tracked = spark.createDataFrame([("000001",)], "code string")
+    histories.price_stream(spark, landing, tracked, table, checkpoint).awaitTermination()
+    result = histories.price_stream_result(spark, table)
+    assert result.columns[:2] == ["code", "trade_date"] and result.isEmpty()
