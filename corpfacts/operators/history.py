@@ -1,6 +1,6 @@
 """Keeping one row per business key: newest load wins, upserts, first rows.
 
-Every operator here is an aggregation, not a window.  ``groupBy`` with
+Rows as loaded are reduced by aggregation, not by a window.  ``groupBy`` with
 ``max``/``min`` of a struct is combined on the map side, so a key that was
 re-crawled thousands of times is reduced to one row inside each input task
 before anything is shuffled; a window would ship every copy of a hot key to
@@ -10,6 +10,8 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,17 +76,12 @@ def rows_of_newest_load(df: DataFrame, keys: Sequence[str],
                         load: Sequence[str] = ("loaded_at", "batch_id")) -> DataFrame:
     """All rows of the newest load of each key; older loads' rows are dropped.
 
-    The newest load per key is found by a combinable aggregation and joined
-    back on key and load, so a hot key spreads over its loads in the join.
+    The rows of a key meet in one task, so reduce them first, as with
+    ``newest_wins`` per key and item.
     """
-    keys, load = list(keys), list(load)
-    newest = (df.groupBy(*keys).agg(F.max(F.struct(*load)).alias("_newest"))
-              .select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                      *[F.col("_newest")[c].alias(f"_l_{c}") for c in load]))
-    cond = [df[k].eqNullSafe(newest[f"_k_{k}"]) for k in keys]
-    cond += [df[c] == newest[f"_l_{c}"] for c in load]
-    joined = df.join(newest, cond, "inner")
-    return joined.select(*df.columns)
+    newest = F.max(F.struct(*load)).over(Window.partitionBy(*keys))
+    same = [F.col("_newest")[c] == F.col(c) for c in load]
+    return df.withColumn("_newest", newest).where(reduce(and_, same)).select(*df.columns)
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],

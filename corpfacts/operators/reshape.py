@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpfacts.operators.joins import join_null_safe
-
 
 def pivot_metrics(df: DataFrame, index: Sequence[str], item: str, value: str,
                   items: Sequence[str] | None = None) -> DataFrame:
@@ -73,21 +71,13 @@ def rank_periods(df: DataFrame, keys: Sequence[str], period: str = "period",
                  max_rank: int | None = None, rank_col: str = "period_rank") -> DataFrame:
     """Rank each group's distinct periods newest first (1 = newest).
 
-    Calendar gaps are ignored.  Each group's distinct periods (one
-    company's reporting history, so a few dozen at most) are gathered by a
-    single aggregation whose partial sets are merged map-side, cut to the
-    newest ``max_rank``, and joined back to the rows; the fact rows
-    themselves are never sorted within a group.
+    Calendar gaps are ignored; rows without a period go.  A group is one
+    company's reporting history, so its rows fit in one task.
     """
-    keys = list(keys)
-    newest_first = F.sort_array(F.collect_set(period), asc=False)
-    if max_rank is not None:
-        newest_first = F.slice(newest_first, 1, max_rank)
-    periods = (df.where(F.col(period).isNotNull()).groupBy(*keys)
-               .agg(newest_first.alias("_periods")))
-    ranked = (periods.select(*keys, F.posexplode("_periods").alias("_pos", period))
-              .select(*keys, period, (F.col("_pos") + 1).alias(rank_col)))
-    return join_null_safe(df, ranked, keys + [period], "inner")
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(period).desc())
+    ranked = (df.where(F.col(period).isNotNull())
+              .withColumn(rank_col, F.dense_rank().over(newest_first)))
+    return ranked if max_rank is None else ranked.where(F.col(rank_col) <= max_rank)
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order, k: int) -> DataFrame:

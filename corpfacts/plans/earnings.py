@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpfacts.functions.labels import canonical_basis, cut_before
-from corpfacts.operators.history import pick_per_key, rows_of_newest_load
+from corpfacts.operators.history import LOAD_ORDER, pick_per_key, rows_of_newest_load
 from corpfacts.operators.joins import keep_primary_basis
 from corpfacts.operators.reshape import rank_periods
 from corpfacts.plans.common import universe
@@ -60,9 +60,9 @@ def earnings_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def earnings_history_from(rows: DataFrame) -> DataFrame:
     """The raw earnings history: all items of each period's newest load, one row per item."""
-    newest = rows_of_newest_load(rows, SERIES_KEY)
-    return pick_per_key(newest, SERIES_KEY + ["item"], (("ordinal", "asc"),),
-                        ["is_estimate", "num", "loaded_at", "batch_id", "ordinal"])
+    newest_items = pick_per_key(rows, SERIES_KEY + ["item"], LOAD_ORDER,
+                                ["is_estimate", "num", "loaded_at", "batch_id", "ordinal"])
+    return rows_of_newest_load(newest_items, SERIES_KEY)
 
 
 def earnings_series_from(history: DataFrame, tracked: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ once, last, and exported as Parquet and CSV.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 from corpfacts.plans import earnings, indicators, ratios, publish
 from corpfacts.plans.common import universe
 from corpfacts.plans.screening import screening_table_from, screening_wide
+from corpfacts.session import work_root
+from corpfacts.sources.files import fingerprint
+from corpfacts.sources.schemas import RAW_SCHEMAS
 from corpfacts.sources.sinks import export_table, has_table, read_current, write_table
+from corpfacts.sources.tables import table_path
 
 STEPS = ("companies", "texts", "earnings", "indicators", "statements", "investment", "ratios",
          "highlights", "dupont", "screening")
@@ -117,7 +122,21 @@ def refresh_fundamentals_into(spark: SparkSession, root: str, out: str,
     return table("screening_table")
 
 
+def unfinished_run(spark: SparkSession, root: str, out: str) -> str:
+    """Id of the run to go on with: one stopped over the same raw files, else a new one."""
+    inputs = fingerprint(spark, [table_path(root, name) for name in sorted(RAW_SCHEMAS)])
+    number = 0
+    while has_table(spark, os.path.join(out, "_steps", f"{inputs}-{number}", STEPS[-1])):
+        number += 1
+    return f"{inputs}-{number}"
+
+
 def refresh_fundamentals(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh into a new folder under the session's shared work folder."""
-    from corpfacts.session import fresh_folder
-    return refresh_fundamentals_into(spark, root, fresh_folder(spark, "refresh"))
+    """Refresh the tables kept for ``root`` in the session's shared work folder.
+
+    A refresh that was stopped continues after its last finished step, unless the
+    raw files have changed since.  Run one refresh of a ``root`` at a time.
+    """
+    kept = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    out = os.path.join(work_root(spark), f"refresh-{kept}")
+    return refresh_fundamentals_into(spark, root, out, unfinished_run(spark, root, out))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -23,3 +25,15 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
         return []
     system, location = _located(spark, path)
     return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when a file is added, removed or rewritten below ``paths``."""
+    states = []
+    for path in paths:
+        system, location = _located(spark, path)
+        if system.exists(location):
+            size = system.getContentSummary(location)
+            states.append((path, size.getFileCount(), size.getLength(),
+                           system.getFileStatus(location).getModificationTime()))
+    return hashlib.sha256(repr(states).encode()).hexdigest()[:16]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpfacts.plans import market, pages, publish, refresh, screening, statements
@@ -86,6 +87,39 @@ def test_refresh_resumes_and_builds_the_screening_table_once(spark, tmp_path):
     assert current_version(spark, os.path.join(out, "statement_history")) == 1
 
 
+class Stopped(Exception):
+    """Stands for a refresh that ends between two steps."""
+
+
+def test_a_stopped_refresh_continues_after_its_last_step(spark, tmp_path, monkeypatch):
+    # A path of its own keeps these tables apart from those of other refreshes.
+    root = str(tmp_path / "raw")
+    os.symlink(data_dir("sf0.001"), root)
+    done = []
+
+    def stop(*_):
+        raise Stopped
+
+    monkeypatch.setattr(publish, "store_company_tables", lambda *_: done.append("companies"))
+    monkeypatch.setattr(publish, "upsert_texts", stop)
+    for _ in range(2):
+        with pytest.raises(Stopped):
+            refresh.refresh_fundamentals(spark, root)
+    assert done == ["companies"]
+
+
+def test_a_finished_run_or_changed_files_start_a_new_run(spark, tmp_path):
+    root, out = str(tmp_path / "raw"), str(tmp_path / "out")
+    rows = spark.createDataFrame([("000001",)], "code string")
+    rows.write.parquet(os.path.join(root, "price_bars.parquet"))
+    first = refresh.unfinished_run(spark, root, out)
+    assert refresh.unfinished_run(spark, root, out) == first
+    rows.write.parquet(os.path.join(out, "_steps", first, refresh.STEPS[-1]))
+    second = refresh.unfinished_run(spark, root, out)
+    rows.write.mode("append").parquet(os.path.join(root, "price_bars.parquet"))
+    assert len({first, second, refresh.unfinished_run(spark, root, out)}) == 3
+
+
 def test_statement_history_upsert_adds_a_version(spark, tmp_path):
     root = data_dir("sf0.001")
     path = str(tmp_path / "statements")
