@@ -8,61 +8,47 @@ chunk is encoded once and remembered; the ids of a text are those of its chunks.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+import struct
 from collections.abc import Callable, Iterable
 
-import numpy as np
-
-REMEMBERED_CHUNKS = 700_000
+# Characters of all chunks remembered, counting some more for each chunk.
+REMEMBERED_SIZE = 24_000_000
+CHUNK_OVERHEAD = 16
 CHUNKS_AT_ONCE = 1 << 18
+LONG_TEXT = 1 << 22
 
 # A Latin word with the space before it, if ASCII follows; else all up to white space.
 WORD_CHUNKS = re.compile(
     r"\s?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x00-\x7f]|\Z)|\s+(?!\S)|\s?\S+|\s+")
 
 
-class ChunkMemory:
-    """Ids of chunks as little-endian unsigned 32-bit integers, encoded once each.
+class ChunkMemory(dict):
+    """What ``work_out`` gives for each chunk, asked once while it is remembered."""
 
-    Memory stays bounded: when ``REMEMBERED_CHUNKS`` are known, they become the older
-    half, and what was older is forgotten.
-    """
+    def __init__(self, work_out: Callable[[list[str]], list]):
+        super().__init__()
+        self.work_out = work_out
+        self.size = 0
 
-    def __init__(self, encode_all: Callable[[list[str]], list[bytes]]):
-        self.encode_all = encode_all
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+    def __missing__(self, chunk: str):
+        self._learn([chunk])
+        return self[chunk]
 
     def _learn(self, chunks: list[str]) -> None:
-        missing = {chunk for chunk in chunks if chunk not in self.recent}
-        if len(self.recent) + len(missing) > REMEMBERED_CHUNKS:
-            self.older, self.recent = self.recent, {}
-            missing = set(chunks)
-        self.recent.update((chunk, self.older[chunk]) for chunk in missing if chunk in self.older)
-        unknown = [chunk for chunk in missing if chunk not in self.recent]
-        self.recent.update(zip(unknown, self.encode_all(unknown)))
-
-    def prepare(self, chunks: list[str]) -> None:
-        """Learn the chunks of many texts in one go."""
-        for start in range(0, len(chunks), CHUNKS_AT_ONCE):
-            self._learn(chunks[start:start + CHUNKS_AT_ONCE])
-
-    def _joined(self, chunks: list[str]) -> bytes:
-        try:
-            return b"".join(map(self.recent.__getitem__, chunks))
-        except KeyError:
-            self._learn(chunks)
-            return b"".join(map(self.recent.__getitem__, chunks))
-
-    def encode(self, chunks: Iterable[str]) -> bytes:
-        """The ids of one text, given as its chunks."""
-        parts, held = [], []
-        for chunk in chunks:
-            held.append(chunk)
-            if len(held) == CHUNKS_AT_ONCE:
-                parts.append(self._joined(held))
-                held = []
-        return b"".join([*parts, self._joined(held)])
+        size = sum(map(len, chunks)) + CHUNK_OVERHEAD * len(chunks)
+        if self.size + size > REMEMBERED_SIZE:
+            self.clear()
+            self.size = 0
+        self.size += size
+        self.update(zip(chunks, self.work_out(chunks)))
+
+    def prepare(self, chunks: Iterable[str]) -> None:
+        """Work out many chunks together, where that is cheaper than one by one."""
+        unknown = [chunk for chunk in set(chunks) if chunk not in self]
+        for start in range(0, len(unknown), CHUNKS_AT_ONCE):
+            self._learn(unknown[start:start + CHUNKS_AT_ONCE])
 
 
 class TextEncoder:
@@ -79,23 +65,34 @@ class TextEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        special = [re.escape(token.content)
-                   for token in self.library.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"[\x1c-\x1f\x85]", *special]))
-        self.memory = ChunkMemory(self.encode_all)
+        self.kept_whole = [*"\x1c\x1d\x1e\x1f\x85", *(
+            token.content for token in self.library.get_added_tokens_decoder().values())]
+        self.ids = ChunkMemory(self._encode_all)
+        self.sizes = ChunkMemory(self._count_all)
 
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, dtype="<u4").tobytes()
-                for found in self.library.encode_batch(texts, add_special_tokens=False)]
+    def _encode_all(self, texts: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(found)}I", *found.ids)
+                for found in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _count_all(self, texts: list[str]) -> list[int]:
+        return list(map(len, self.library.encode_batch_fast(texts, add_special_tokens=False)))
+
+    def _chunks(self, text: str) -> Iterable[str] | None:
+        """The chunks of a text, or none if the library has to see it whole."""
+        if any(part in text for part in self.kept_whole):
+            return None
+        return (WORD_CHUNKS.findall(text) if len(text) < LONG_TEXT
+                else (found[0] for found in WORD_CHUNKS.finditer(text)))
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of one whole text; null counts as empty."""
-        if not text:
-            return b""
-        if self.whole.search(text):
-            return self.encode_all([text])[0]
-        return self.memory.encode(WORD_CHUNKS.findall(text) if len(text) < 1 << 22
-                                  else (found[0] for found in WORD_CHUNKS.finditer(text)))
+        """Ids of one whole text, as little-endian unsigned 32-bit integers; null counts as empty."""
+        chunks = self._chunks(text or "")
+        return self._encode_all([text])[0] if chunks is None else b"".join(map(self.ids.__getitem__, chunks))
+
+    def count(self, text: str | None) -> int:
+        """The number of ids of one whole text."""
+        chunks = self._chunks(text or "")
+        return self._count_all([text])[0] if chunks is None else sum(map(self.sizes.__getitem__, chunks))
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -106,6 +103,8 @@ def worker_encoder(definition: str) -> TextEncoder:
     version = text_digest(definition)
     if version not in _encoders:
         _encoders.clear()
+        # Spark already runs a task on each core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _encoders[version] = TextEncoder(definition)
     return _encoders[version]
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -186,7 +187,9 @@ class PieceEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one whole text; null and empty texts have none."""
-        return self.memory.encode(PIECE_CHUNKS.findall(f" {text}")) if text else b""
+        if not text:
+            return b""
+        return b"".join(map(self.memory.__getitem__, PIECE_CHUNKS.findall(f" {text}")))
 
     def decode(self, ids: bytes) -> str:
         """The text of ids: markers as spaces, without the one put in front."""
@@ -199,8 +202,8 @@ def _encode(vocabulary: Vocabulary) -> Callable:
         encoder = PieceEncoder(vocabulary)
         for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
-            encoder.memory.prepare([chunk for text in texts if text
-                                    for chunk in set(PIECE_CHUNKS.findall(f" {text}"))])
+            encoder.memory.prepare(chain.from_iterable(
+                PIECE_CHUNKS.findall(f" {text}") for text in texts if text))
             coded = [encoder.encode(text) for text in texts]
             restored = [encoder.decode(ids) == (text or "") for ids, text in zip(coded, texts)]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in coded)])

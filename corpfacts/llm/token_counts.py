@@ -21,7 +21,7 @@ def _count(definition: str) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition)
         for batch in small_batches(batches):
-            sizes = [len(encoder.encode(text.as_py())) // 4 for text in batch.column(1)]
+            sizes = [encoder.count(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64())],
                                              ["digest", "n_tokens"])
     return count

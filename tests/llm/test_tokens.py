@@ -27,6 +27,7 @@ def test_chunks_give_the_ids_of_the_whole_text(name):
     for text in TEXTS:
         expected = encoder.library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, text
+        assert encoder.count(text) == len(expected)
 
 
 def test_counts_come_from_the_cache_once_known(spark, tmp_path):
