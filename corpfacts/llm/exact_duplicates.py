@@ -35,16 +35,16 @@ def _bits(digest: Column) -> list[Column]:
     return [F.pmod(F.xxhash64(digest, F.lit(seed)), F.lit(BLOCK_BITS)) for seed in range(HASHES)]
 
 
-def repeated_bits(digests: DataFrame) -> DataFrame:
-    """First pass: (block, bitmap) of the bits that more than one row hits."""
+def bits_hit(digests: DataFrame, times: int) -> DataFrame:
+    """First pass: (block, bitmap) of the bits that at least so many rows hit."""
     bit = F.explode(F.array_distinct(F.array(*_bits(F.col("digest"))))).alias("bit")
     return (digests.select(_block(F.col("digest")).alias("block"), bit)
-            .groupBy("block", "bit").agg(F.count("*").alias("hits")).where("hits > 1")
+            .groupBy("block", "bit").agg(F.count("*").alias("hits")).where(F.col("hits") >= times)
             .groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
 
 
 def split_by_filter(rows: DataFrame, bits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Second pass: rows that may be repeated, and rows that certainly are not."""
+    """Second pass: rows whose ``digest`` may be in the filter, and rows that certainly are not."""
     def hit(bit: Column) -> Column:
         byte = F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1)))
         return F.getbit(F.conv(byte, 16, 10).cast("int"), (bit % 8).cast("int")) == 1
@@ -69,7 +69,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = stored(docs.select(F.col(id_col).alias("id"),
                               F.sha2(normalised_text(F.col(text_col)), 256).alias("digest")),
                   "text-digests")
-    possible, unique = split_by_filter(rows, stored(repeated_bits(rows), "repeated-bits"))
+    possible, unique = split_by_filter(rows, stored(bits_hit(rows, 2), "repeated-bits"))
     groups = stored(possible.groupBy("digest").agg(F.max("id").alias("keep_id"),
                                                    F.count("*").alias("group_size")), "copies")
     grouped = possible.join(groups, "digest").select("id", "keep_id", "group_size", "digest")
@@ -86,7 +86,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
     each task passes on one row for each text.  Rows equal in text and id leave one.
     """
     digest = F.sha2(normalised_text(F.col(text_col)), 256).alias("digest")
-    bits = stored(repeated_bits(docs.select(digest)), "repeated-bits")
+    bits = stored(bits_hit(docs.select(digest), 2), "repeated-bits")
     rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"), digest)
     possible, unique = split_by_filter(rows, bits)
     stays = F.max_by("row", F.struct(F.col(f"row.`{id_col}`"))).alias("row")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpfacts.llm.components import connected_components
+from corpfacts.llm.exact_duplicates import bits_hit, split_by_filter
 from corpfacts.llm.jobs import documents, map_batches, small_batches, stored
 from corpfacts.llm.shingles import shingle_set, text_bytes
 from corpfacts.llm.sketches import plausible_pairs, plausibly_similar, sketch_sets
@@ -243,8 +244,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
                         F.ceil(F.col("shingles") / CHUNK_SHINGLES))
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"),
                                             F.sum("n_shingles").alias("shingles"))
+    # A Bloom filter of the members keeps nearly all other texts out of the shuffle.
+    in_clusters = stored(bits_hit(clusters.select(F.col("id").alias("digest")), 1), "member-bits")
+    wanted, _ = split_by_filter(texts.withColumn("digest", F.col("id")), in_clusters)
     members = (_in_chunks(clusters.select("id", "cluster"), sizes, "cluster", chunks)
-               .join(texts, "id").select("group", "low", "high", "id", "text"))
+               .join(wanted, "id").select("group", "low", "high", "id", "text"))
     components = connected_components(_by_group(members, _links(_true_links(words, percent))))
 
     roots = stored(classes.select("set_key", F.col("id").alias("node"))
