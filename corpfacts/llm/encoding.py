@@ -20,8 +20,9 @@ CHUNKS_AT_ONCE = 1 << 18
 LONG_TEXT = 1 << 22
 
 # A Latin word with the space before it, if ASCII follows; else all up to white space.
+# İ is no such letter: in lower case it ends in a combining dot, which joins punctuation.
 WORD_CHUNKS = re.compile(
-    r"\s?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[\x00-\x7f]|\Z)|\s+(?!\S)|\s?\S+|\s+")
+    r"\s?[A-Za-zÀ-ÖØ-öø-įı-ɏ]++(?=[\x00-\x7f]|\Z)|\s+(?!\S)|\s?\S+|\s+")
 
 
 class ChunkMemory(dict):

@@ -14,7 +14,7 @@ from corpfacts.llm.token_counts import create_cache, token_counts
 from corpfacts.llm.token_files import frame, read_index, read_token_files, unframe, write_token_files
 
 TEXTS = ["Hello, world!", "it's  two   spaces ", "\n\nline\n end", "don't,a,b 12²5 x́y", "caféś naïve",
-         "a <|endoftext|>  b", "\x1c odd \x85 blanks here", "日本語 テキスト 😀", "", None, "z" * 3000]
+         "a <|endoftext|>  b", "\x1c odd \x85 blanks here", "日本語 テキスト 😀", "PARTİSİ.", "", None, "z" * 3000]
 
 
 def tokenizer(name):
