@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -111,16 +113,22 @@ def rewrite(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only once disguises are undone and that no plain one overlaps."""
+    """Identifiers that show in full only once disguises are undone.
+
+    One that a plain identifier of its kind covers is left out.  One that is plain in part,
+    as an address with a single disguised character, is given whole.
+    """
     if not _HINT.search(text) and (text.isascii() or not _ALIKE_HINT.search(text)):
         return []
     clear, starts, ends = rewrite(text)
-    taken = sorted((start, end) for _, start, end in plain)
+    # Plain identifiers of one kind never overlap, so only the last to start by then can cover another.
+    taken = {kind: sorted(span[1:] for span in plain if span[0] == kind) for kind in KINDS}
     found = []
     for kind, start, end in plain_spans(clear):
-        span = kind, starts[start], ends[end - 1]
-        if not any(first < span[2] and span[1] < last for first, last in taken):
-            found.append(span)
+        first, last = starts[start], ends[end - 1]
+        before = bisect_right(taken[kind], first, key=itemgetter(0))
+        if not before or taken[kind][before - 1][1] < last:
+            found.append((kind, first, last))
     return found
 
 

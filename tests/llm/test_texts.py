@@ -77,6 +77,16 @@ def test_personal_data_plain_and_disguised(spark):
     assert rows[0]["plain"] == rows[0]["spans"] and rows[1]["spans"] == ""
 
 
+@pytest.mark.parametrize("address", [
+    "jоhn@example.com", "john [dot] smith@example.com", "a@mail.example [dot] com", "bob [at] 10.0.0.1"])
+def test_partly_disguised_addresses_are_found_whole(address):
+    # All addresses are made up; the first has a Cyrillic о.
+    text = f"Write to {address}, or to plain@example.com (оr call)."
+    plain = plain_spans(text)
+    assert [text[start:end] for _, start, end in disguised_spans(text, plain)] == [address]
+    assert "plain@example.com" in [text[start:end] for _, start, end in plain]
+
+
 def test_mix_meets_its_weights_and_uses_every_document(spark):
     rows = [(at, "w " * (at % 7 + 1), "big" if at % 10 else f"small{at % 4}", 1) for at in range(3000)]
     docs = spark.createDataFrame(rows + [(-1, None, None, 0), (-2, "", "blank", 0)],
