@@ -23,11 +23,14 @@ from corpfacts.llm.pieces import encode_pieces
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text has a language; null, empty and letterless ones go.
 
-    The model learns from the documents' own labels; without any, nothing can be told
-    apart and every document goes.
+    The model learns from the documents' own labels; without any, languages cannot be told
+    apart and every text with a letter stays.
     """
     reach_package(spark)
-    found = language_column(F.col("text"), learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_column(F.col("text"), model)
     return docs.where(found["lang"] != UNDETERMINED)
 
 

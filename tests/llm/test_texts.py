@@ -14,6 +14,7 @@ from corpfacts.llm.main_text import extract_main_text, main_text, minimum_cut
 from corpfacts.llm.mixing import mix_rows, mix_sources
 from corpfacts.llm.neighbours import nearest_neighbours
 from corpfacts.llm.personal_data import disguised_spans, find_personal_data, plain_spans
+from corpus_pipeline import keep_known_languages
 from tests.conftest import data_dir
 
 
@@ -30,6 +31,15 @@ def test_languages_of_unseen_documents(spark):
     assert {row["lang"] for row in predict_languages(odd, nothing).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_texts_with_letters_stay_with_and_without_labels(spark, lang):
+    docs = spark.createDataFrame([(1, None, lang), (2, "", lang), (3, "12 !?", lang), (4, "the end of it", lang),
+                                  (5, "é\n", None), (6, "日本語", None)], "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(row["doc_id"] for row in kept.collect()) == [4, 5, 6]
+
+
 # A made-up page with the usual parts around an article.
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><ul><li><a href="/">Home</a></li></ul></nav>
