@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,17 +29,19 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio button canvas datalist head iframe math noscript object option script select "
              "style svg template textarea title video".split())
-BOILERPLATE = set("aside dialog footer form menu nav".split())
+BOILERPLATE = set("aside dialog footer menu nav".split())
 CONTENT = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-            "search toolbar".split())
+ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search "
+            "toolbar".split())
 # Words in a class or id that name parts around an article.
 NAMES = set("ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
             "consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation "
             "newsletter notice notices pager pagination popup promo promoted promotion recommended related "
             "replies reply share sharing sidebar signup social sponsor sponsored subscribe "
             "subscription toolbar widget".split())
+# Those of them that name parts after an article, which can be longer than it.
+FOLLOWING = set("comment comments disqus recommended related replies reply".split())
 # An open element of the first kind ends when one of the second kind begins.
 CLOSED_BY = {"p": set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 "
                       "h5 h6 header hr main menu nav ol p pre section table ul".split()),
@@ -47,16 +50,29 @@ CLOSED_BY = {"p": set("address article aside blockquote div dl fieldset figure f
 SCOPES = {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body"}
 NEIGHBOUR_EDGE = 0.8
 SIBLING_EDGE = 0.8
+# Outweighs all that can speak for a block.
+OUTSIDE_COST = 20.0
+# A little more than speaks for a long paragraph of an article, so that its neighbours decide.
+NAMED_COST = 9.5
+LONG_TEXT = 160
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Named(NamedTuple):
+    """An element that is a form or has words of ``NAMES`` in its class or id."""
+    parent: int  # place of the next such element around it
+    words: frozenset[str]
+    start: int   # number of blocks before it
+
+
 class Element(NamedTuple):
     tag: str
     number: int
     unseen: bool
-    outside: bool  # in a part around the article
+    outside: bool  # in a part around the article, by its tag or role
     inside: bool   # in an article
     link: bool
+    named: int     # place of the innermost named element, 0 for none
 
 
 class Block(NamedTuple):
@@ -72,7 +88,8 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
-        self.open = [Element("", 0, False, False, False, False)]
+        self.open = [Element("", 0, False, False, False, False, 0)]
+        self.named = [Named(0, frozenset(), 0)]
         self.count = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -113,14 +130,18 @@ class Blocks(HTMLParser):
     def _element(self, tag: str, attrs: dict[str, str | None]) -> Element:
         above = self.open[-1]
         names = {word.lower() for key in ("class", "id") for word in WORDS.findall(attrs.get(key) or "")}
-        named = tag not in CONTENT and tag not in ("html", "body") and (
-            bool(names & NAMES) or (attrs.get("role") or "").lower() in ROLES)
+        role = (attrs.get("role") or "").lower()
+        around = tag in CONTENT or tag in ("html", "body")
+        words = frozenset() if around else frozenset(names & NAMES | {"form"} & {tag, role})
         hidden = ("hidden" in attrs or (attrs.get("aria-hidden") or "").lower() == "true"
                   or "display:none" in (attrs.get("style") or "").replace(" ", "").lower())
-        outside = (above.outside or tag in BOILERPLATE or named
+        outside = (above.outside or tag in BOILERPLATE or role in ROLES and not around
                    or tag == "header" and not above.inside)
+        if words:
+            self.named.append(Named(above.named, words, len(self.found)))
         return Element(tag, self.count, above.unseen or tag in UNSEEN or hidden, outside,
-                       above.inside or tag in CONTENT, above.link or tag == "a")
+                       above.inside or tag in CONTENT, above.link or tag == "a",
+                       len(self.named) - 1 if words else above.named)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -143,13 +164,44 @@ class Blocks(HTMLParser):
         self._end_block()
 
 
+def costs(blocks: list[Block], named: list[Named]) -> list[float]:
+    """What speaks against each block because of the elements around it.
+
+    Names and forms also occur around whole articles ("has-sidebar") or around each of their
+    paragraphs ("widget").  An element that holds most of the article therefore does not
+    count, nor does a word if the elements it names do so together.
+    """
+    prose = [0 if block.element.outside else max(0, len(block.text) - block.linked) for block in blocks]
+    before, following = [0, *accumulate(prose)], [False] * len(named)
+    for at, (parent, words, start) in enumerate(named):
+        following[at] = following[parent] or before[start] >= LONG_TEXT and not words.isdisjoint(FOLLOWING)
+    prose = [0 if following[block.element.named] else size for size, block in zip(prose, blocks)]
+    if any(size and block.element.inside for size, block in zip(prose, blocks)):
+        prose = [size * block.element.inside for size, block in zip(prose, blocks)]
+
+    most, held = sum(prose) / 2, [0] * len(named)
+    for block, size in zip(blocks, prose):
+        held[block.element.named] += size
+    for at in range(len(named) - 1, 0, -1):
+        held[named[at].parent] += held[at]
+    names = [frozenset()] * len(named)
+    for at, (parent, words, _) in enumerate(named):
+        names[at] = names[parent] | words if held[at] <= most else names[parent]
+    together = Counter()
+    for block, size in zip(blocks, prose):
+        together.update(dict.fromkeys(names[block.element.named], size))
+    return [OUTSIDE_COST if block.element.outside or following[block.element.named]
+            else NAMED_COST if any(together[word] <= most for word in names[block.element.named])
+            else 0.0 for block in blocks]
+
+
 def evidence(block: Block) -> float:
-    """How much speaks for content: log-odds from hand-set weights."""
+    """How much speaks for content in a block itself: log-odds from hand-set weights."""
     linked = min(1.0, block.linked / len(block.text))
-    score = min(2.0, len(block.text) / 80) - 3 * linked
+    score = min(2.0, 2 * len(block.text) / LONG_TEXT) - 3 * linked
     if block.element.tag in HEADINGS or block.element.tag == "p":
         score += 1
-    return score + 6 * block.element.inside - 20 * block.element.outside
+    return score + 6 * block.element.inside
 
 
 def minimum_cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -228,7 +280,7 @@ def main_text(html: str | None) -> str:
         if block.parent in last:
             edges.append((last[block.parent], at, SIBLING_EDGE))
         last[block.parent] = at
-    content = minimum_cut([evidence(block) for block in blocks], edges)
+    content = minimum_cut([evidence(block) - cost for block, cost in zip(blocks, costs(blocks, parser.named))], edges)
     return "\n".join(block.text for block, kept in zip(blocks, content) if kept)
 
 

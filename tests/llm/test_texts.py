@@ -58,6 +58,32 @@ def test_main_text_leaves_out_the_parts_around(spark):
     assert [row["text"] for row in extract_main_text(pages).orderBy("page_id").collect()] == [expected, "", ""]
 
 
+# Made-up paragraphs and the parts around them.
+LONG = [f"Paragraph {at} tells at some length what happened " + "and what came of it, " * 8 + "in the end." for at in range(4)]
+TOP = '<header>Site</header><nav><a href="/">Home</a></nav><div class="cookie-notice"><p>We use cookies.</p></div>'
+SIDE = f'<div class="sidebar"><h3>About</h3><p>{"We write about many things. " * 6}</p><p>{"Since 1999. " * 20}</p></div>'
+COMMENTS = f'<div id="comments"><h3>Replies</h3>{"<p>" + "I do not agree with this at all. " * 20 + "</p>"}</div>' * 3
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("layout", [
+    "<form id='aspnetForm'>{top}<{tag}>{plain}</{tag}>{rest}</form>",
+    "{top}<div class='has-sidebar'><{tag}>{plain}</{tag}>{side}</div>{comments}",
+    "{top}<div class='social-layout'><{tag}>{plain}</{tag}>{rest}</div>",
+    "{top}<{tag}>{widgets}</{tag}>{rest}"])
+def test_articles_in_forms_and_named_elements_stay_whole(layout, tag):
+    texts = ["The title", *LONG[:2], "Short.", *LONG[2:], "The end."]
+    parts = [f"<h1>{texts[0]}</h1>", *(f"<p>{text}</p>" for text in texts[1:])]
+    page = layout.format(tag=tag, top=TOP, side=SIDE, comments=COMMENTS, rest=SIDE + COMMENTS + "<footer>Us</footer>",
+                         plain="".join(parts), widgets="".join(f'<div class="text-widget">{part}</div>' for part in parts))
+    assert main_text(f"<html><body>{page}</body></html>").split("\n") == texts
+
+
+def test_a_named_paragraph_follows_its_neighbours():
+    page = f'<article><p>{LONG[0]}</p><p>{LONG[1]}</p><div class="widget"><p>{LONG[2]}</p></div><p>{LONG[3]}</p></article>'
+    assert main_text(page).split("\n") == LONG
+
+
 def test_the_cut_is_the_cheapest_labelling():
     draw = random.Random(2)
     for _ in range(60):
