@@ -4,13 +4,14 @@ Two texts are as similar as the number of byte n-grams (one to four bytes, of le
 and the gaps between words) that both contain, normalised by their own numbers.  Some
 sampled texts are landmarks; Nyström's method turns similarities to them into features,
 and one ridge regression per language separates it from the rest.  Since all of this is
-linear in the n-grams present, a batch of texts is scored by one matrix product.
+linear in the n-grams present, a batch of texts is scored by one matrix product.  Long
+texts hold n-grams of all kinds, so they are scored in parts and their scores averaged.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ from corpfacts.llm.jobs import documents, map_batches, reach_package, small_batc
 LONGEST = 4
 GRAMS = 1 << 15
 ROWS_AT_ONCE = 64
+# Bytes of text scored together; more would fill the slots of the n-grams.
+PART_SIZE = 1 << 13
 # Most texts to learn from: so many of each language, of so many languages.
 SAMPLE_PER_LANGUAGE = 600
 MOST_LANGUAGES = 200
@@ -53,7 +56,13 @@ def mark_grams(data: bytes, present: np.ndarray) -> None:
         present[(held + np.uint32(size)) * np.uint32(2654435761) >> np.uint32(17)] = 1
 
 
-def presence(texts: list[bytes]) -> np.ndarray:
+def parts_of(data: bytes) -> list[bytes]:
+    """A text in parts of about equal size that together hold all of its n-grams."""
+    size = -(-len(data) // max(1, -(-len(data) // PART_SIZE)))
+    return [data[start:start + size + LONGEST - 1] for start in range(0, len(data), size or 1)] or [data]
+
+
+def presence(texts: Sequence[bytes]) -> np.ndarray:
     marked = np.zeros((len(texts), GRAMS), dtype=np.float32)
     for row, data in zip(marked, texts):
         mark_grams(data, row)
@@ -62,7 +71,8 @@ def presence(texts: list[bytes]) -> np.ndarray:
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        texts = [letters(text.as_py()) for text in batch.column(1)]
+        parts = [parts_of(letters(text.as_py())) for text in batch.column(1)]
+        texts = [held[len(held) // 2] for held in parts]
         for start in range(0, len(texts), ROWS_AT_ONCE):
             bits = np.packbits(presence(texts[start:start + ROWS_AT_ONCE]) > 0, axis=1)
             yield pa.RecordBatch.from_arrays(
@@ -100,7 +110,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     About ``SAMPLE_PER_LANGUAGE`` texts, drawn by a hash of their ids, stand for each of
     the ``MOST_LANGUAGES`` most frequent languages.  Only their n-gram bits (4 KB a text)
-    come to the driver.  Without labelled rows the model knows no language.
+    come to the driver; of a long text, those of its middle part.  Without labelled rows the model knows no language.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
@@ -125,8 +135,14 @@ def predict(model: LanguageModel, texts: list[str | None]) -> list[tuple[str, fl
         if not model.languages:
             found.extend([(UNDETERMINED, 0.0)] * len(data))
             continue
-        marked = presence(data)
-        scores = marked @ model.weights / np.sqrt(np.maximum(marked.sum(axis=1, keepdims=True), 1))
+        parts = [(at, part) for at, text in enumerate(data) for part in parts_of(text)]
+        scores = np.zeros((len(data), len(model.languages)), dtype=np.float32)
+        for first in range(0, len(parts), ROWS_AT_ONCE):
+            rows, held = zip(*parts[first:first + ROWS_AT_ONCE])
+            marked = presence(held)
+            np.add.at(scores, list(rows),
+                      marked @ model.weights / np.sqrt(np.maximum(marked.sum(axis=1, keepdims=True), 1)))
+        scores /= np.bincount([at for at, _ in parts])[:, None]
         best = scores.argmax(axis=1)
         top = np.clip(scores[np.arange(len(data)), best], 0, 1)
         found.extend((model.languages[at], float(score)) if text else (UNDETERMINED, 0.0)

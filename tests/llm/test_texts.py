@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpfacts.llm.languages import learn_languages, predict_languages
+from corpfacts.llm.languages import fit, learn_languages, letters, predict, predict_languages, presence
 from corpfacts.llm.main_text import extract_main_text, main_text, minimum_cut
 from corpfacts.llm.mixing import mix_rows, mix_sources
 from corpfacts.llm.neighbours import nearest_neighbours
@@ -31,6 +31,22 @@ def test_languages_of_unseen_documents(spark):
     assert {row["lang"] for row in predict_languages(odd, nothing).collect()} == {"und"}
 
 
+def test_long_texts_of_many_words_keep_their_language():
+    # Two made-up languages use the same letters, each half of them more often.
+    draw, alphabet = random.Random(5), "abcdefghijklmnopqrstuvwxyz"
+    weights = {"aa": [2] * 13 + [1] * 13, "zz": [1] * 13 + [2] * 13}
+
+    def text(lang, words):
+        return " ".join("".join(draw.choices(alphabet, weights[lang], k=6)) for _ in range(words))
+
+    labels = ["aa", "zz"] * 60
+    bits = np.packbits(presence([letters(text(lang, 300)) for lang in labels]) > 0, axis=1)
+    model = fit(labels, [row.tobytes() for row in bits])
+    found = predict(model, [text("aa", 60_000), text("zz", 300), text("zz", 60_000), "", text("aa", 300)])
+    assert [lang for lang, _ in found] == ["aa", "zz", "zz", "und", "aa"]
+    assert found[0][1] == pytest.approx(found[4][1], abs=0.2)
+
+
 @pytest.mark.parametrize("lang", [None, "en"])
 def test_texts_with_letters_stay_with_and_without_labels(spark, lang):
     docs = spark.createDataFrame([(1, None, lang), (2, "", lang), (3, "12 !?", lang), (4, "the end of it", lang),
