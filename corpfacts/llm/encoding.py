@@ -26,11 +26,16 @@ WORD_CHUNKS = re.compile(
 
 
 class ChunkMemory(dict):
-    """What ``work_out`` gives for each chunk, asked once while it is remembered."""
+    """What ``work_out`` gives for each chunk, asked once while it is remembered.
 
-    def __init__(self, work_out: Callable[[list[str]], list]):
+    ``work_out`` sees ``at_once`` chunks at most.  All remembered chunks count ``limit`` at
+    most: their characters and ``overhead`` for each.
+    """
+
+    def __init__(self, work_out: Callable[[list[str]], list], at_once: int = CHUNKS_AT_ONCE,
+                 overhead: int = CHUNK_OVERHEAD, limit: int = REMEMBERED_SIZE):
         super().__init__()
-        self.work_out = work_out
+        self.work_out, self.at_once, self.overhead, self.limit = work_out, at_once, overhead, limit
         self.size = 0
 
     def __missing__(self, chunk: str):
@@ -38,8 +43,8 @@ class ChunkMemory(dict):
         return self[chunk]
 
     def _learn(self, chunks: list[str]) -> None:
-        size = sum(map(len, chunks)) + CHUNK_OVERHEAD * len(chunks)
-        if self.size + size > REMEMBERED_SIZE:
+        size = sum(map(len, chunks)) + self.overhead * len(chunks)
+        if self.size + size > self.limit:
             self.clear()
             self.size = 0
         self.size += size
@@ -48,8 +53,8 @@ class ChunkMemory(dict):
     def prepare(self, chunks: Iterable[str]) -> None:
         """Work out many chunks together, where that is cheaper than one by one."""
         unknown = [chunk for chunk in set(chunks) if chunk not in self]
-        for start in range(0, len(unknown), CHUNKS_AT_ONCE):
-            self._learn(unknown[start:start + CHUNKS_AT_ONCE])
+        for start in range(0, len(unknown), self.at_once):
+            self._learn(unknown[start:start + self.at_once])
 
 
 class TextEncoder:

@@ -126,8 +126,11 @@ def mix_rows(docs: DataFrame, evenness: float = 0.95, most_repeats: float = 2.0,
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` mixed to even weights: same columns, documents repeated as often as used."""
-    return mix_rows(docs, **settings).select("row.*")
+    """``docs`` mixed to even weights: same columns, documents repeated as often as used.
+
+    The rows are in the order of the mix, so that files written from them keep it.
+    """
+    return mix_rows(docs, **settings).orderBy("pass", "block_order", "place").select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,11 @@ MARKER = "▁"
 # What an unknown character costs beyond the worst piece.
 UNKNOWN_PENALTY = 10.0
 # Spaces with the word behind them; a line end stands alone.
+# Words per search, which bounds its arrays; bytes of all remembered words, and those that
+# Python needs for one and its ids beyond the characters.
+WORDS_AT_ONCE = 8192
+REMEMBERED_BYTES = 80 << 20
+WORD_OVERHEAD = 240
 PIECE_CHUNKS = re.compile(r"\n| *[^ \n]+| +")
 
 
@@ -105,7 +110,7 @@ class PieceEncoder:
         self.vocabulary = vocabulary
         trie = np.unique(vocabulary.piece_at[vocabulary.piece_at >= 0])
         self.unknown_score = (vocabulary.scores[trie].min() if len(trie) else 0.0) - UNKNOWN_PENALTY
-        self.memory = ChunkMemory(self.encode_words)
+        self.memory = ChunkMemory(self.encode_words, WORDS_AT_ONCE, WORD_OVERHEAD, REMEMBERED_BYTES)
 
     def _matches(self, data: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, length, id) of every piece that occurs; id -1 for an unknown character."""
