@@ -39,22 +39,25 @@ class ChunkMemory(dict):
         self.size = 0
 
     def __missing__(self, chunk: str):
-        self._learn([chunk])
+        self.prepare([chunk])
         return self[chunk]
 
-    def _learn(self, chunks: list[str]) -> None:
-        size = sum(map(len, chunks)) + self.overhead * len(chunks)
+    def prepare(self, chunks: Iterable[str]) -> None:
+        """Work out many chunks together, where that is cheaper than one by one.
+
+        All of them are remembered afterwards, even if those before have to go.
+        """
+        wanted = set(chunks)
+        unknown = [chunk for chunk in wanted if chunk not in self]
+        size = sum(map(len, unknown)) + self.overhead * len(unknown)
         if self.size + size > self.limit:
             self.clear()
-            self.size = 0
+            unknown = list(wanted)
+            self.size, size = 0, sum(map(len, unknown)) + self.overhead * len(unknown)
         self.size += size
-        self.update(zip(chunks, self.work_out(chunks)))
-
-    def prepare(self, chunks: Iterable[str]) -> None:
-        """Work out many chunks together, where that is cheaper than one by one."""
-        unknown = [chunk for chunk in set(chunks) if chunk not in self]
         for start in range(0, len(unknown), self.at_once):
-            self._learn(unknown[start:start + self.at_once])
+            some = unknown[start:start + self.at_once]
+            self.update(zip(some, self.work_out(some)))
 
 
 class TextEncoder:
