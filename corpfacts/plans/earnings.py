@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpfacts.functions.labels import canonical_basis, cut_before
+from corpfacts.functions.labels import CONSOLIDATED, SEPARATE, canonical_basis, cut_before
 from corpfacts.operators.history import LOAD_ORDER, pick_per_key, rows_of_newest_load
 from corpfacts.operators.joins import keep_primary_basis
 from corpfacts.operators.reshape import rank_periods
 from corpfacts.plans.common import universe
 from corpfacts.plans.facts import metric_source, monthly, with_parsed_value
+from corpfacts.sources.tables import read_table
 
 ANNUAL, QUARTERLY, TRAILING = "연간", "분기", "연환산"
 
@@ -101,9 +102,13 @@ def primary_basis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def earnings_latest_from(series: DataFrame, primary: DataFrame) -> DataFrame:
-    """Latest, previous and forecast blocks per company, item and frequency."""
+    """Latest, previous and forecast blocks per company, item and frequency.
+
+    Where several spellings of the basis report a block's period, the one loaded last
+    supplies all its items; of several loaded then, the first in order.
+    """
     on_basis = keep_primary_basis(series, primary)
-    items = (on_basis.withColumn("item", cut_before(F.col("item"), "("))
+    items = (on_basis.withColumn("full_item", F.col("item")).withColumn("item", cut_before(F.col("item"), "("))
              .where(~F.col("item").isin(LATEST_DROPPED_ITEMS))
              .where(~((F.col("frequency") == QUARTERLY) & (F.col("item") == DIVIDEND_PER_SHARE)))
              .where(F.col("frequency").isin(ANNUAL, QUARTERLY)))
@@ -115,9 +120,11 @@ def earnings_latest_from(series: DataFrame, primary: DataFrame) -> DataFrame:
     blocks = ranked.withColumn("block", F.try_element_at(block_map, key)).where(F.col("block").isNotNull())
     with_actual = (items.where(~F.col("is_estimate"))
                    .select("code", "frequency").distinct())
-    blocks = blocks.join(with_actual, ["code", "frequency"], "left_semi")
+    spellings = Window.partitionBy("code", "block").orderBy(F.col("loaded_at").desc(), "basis_raw")
+    blocks = (blocks.join(with_actual, ["code", "frequency"], "left_semi")
+              .withColumn("spelling", F.dense_rank().over(spellings)).where(F.col("spelling") == 1))
     return (blocks.groupBy("code", "block", "item")
-            .agg(F.max("period").alias("period"), F.avg("value").alias("value"))
+            .agg(F.max("period").alias("period"), F.min_by("value", "full_item").alias("value"))
             .select("code", "block", "item", "period", "value"))
 
 
@@ -125,3 +132,34 @@ def earnings_latest(spark: SparkSession, root: str) -> DataFrame:
     """Latest, prior and forecast annual and quarterly earnings per company."""
     series = earnings_series(spark, root)
     return earnings_latest_from(series, primary_basis_from(series))
+
+
+def earnings_surprises_from(crawls: DataFrame) -> DataFrame:
+    """First reported figures with the last forecast loaded before them.
+
+    The rows of one figure are its loads, so a window finds the first report and
+    the forecasts before it; nothing is joined by time.
+    """
+    load = ["loaded_at", "batch_id"]
+    key = ["code", "basis", "frequency", "period", "item"]
+    basis = F.when(F.col("basis").contains(CONSOLIDATED), CONSOLIDATED).otherwise(SEPARATE)
+    rows = monthly(with_parsed_value(crawls).withColumn("basis", basis)).select(
+        *key, *load, "ordinal", "is_estimate",
+        F.when(contains_any(F.col("item"), EARNINGS_PERCENT_WORDS), F.col("num") / 100)
+         .otherwise(F.col("num")).alias("value"))
+    reported = F.when(~F.col("is_estimate"), F.struct(*load, "ordinal", "value"))
+    known = (F.struct(*load) < F.struct(*[F.col("first_report")[name] for name in load])) & F.col("is_estimate")
+    newest_first = F.struct(*load, (-F.col("ordinal")).alias("order"), "value")
+    actual, forecast = F.col("first_report")["value"], F.col("forecast_row")["value"]
+    return (rows.withColumn("first_report", F.min(reported).over(Window.partitionBy(*key)))
+            .where(known).groupBy(*key)
+            .agg(F.max(newest_first).alias("forecast_row"), F.first("first_report").alias("first_report"))
+            .select(*key, forecast.alias("forecast"), actual.alias("actual"),
+                    F.when(forecast != 0, (actual - forecast) / F.abs(forecast)).alias("surprise"),
+                    F.col("forecast_row")["loaded_at"].alias("forecast_loaded_at"),
+                    F.col("first_report")["loaded_at"].alias("actual_loaded_at")))
+
+
+def earnings_surprises(spark: SparkSession, root: str) -> DataFrame:
+    """How far reported earnings missed the last forecast loaded before them."""
+    return earnings_surprises_from(read_table(spark, root, "earnings_crawls"))

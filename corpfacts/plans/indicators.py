@@ -116,21 +116,16 @@ def _snapshot_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def five_year_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Items of the newest five-year snapshot run, parsed and scaled.
+    """Five-year figures per company and item, parsed and scaled.
 
-    A run is one saved crawl of the five-year page for all companies; a
-    company missing from the newest run has no five-year figures.  The
-    newest id is a scalar subquery, evaluated once.
+    Each comes from the newest saved run that has a figure for it, so a company
+    missing from the newest run keeps its older ones.
     """
-    rows = _snapshot_rows(spark, root, "five_year")
-    newest_id = rows.select(F.max("snapshot_id")).scalar()
-    latest = rows.where(F.col("snapshot_id") == newest_id)
-    one = pick_per_key(latest.withColumn("num", parse_value("value")), ["code", "item"],
-                       (("num", "desc"),), ["num"])
+    rows = with_parsed_value(_snapshot_rows(spark, root, "five_year"))
+    newest = pick_per_key(rows, ["code", "item"], (("snapshot_id", "desc"), ("num", "desc")), ["num"])
     percent = contains_any(F.col("item"), INDICATOR_PERCENT_WORDS)
-    return (one.where(F.col("num").isNotNull())
-            .select("code", F.col("item").alias("measure"),
-                    F.when(percent, F.col("num") / 100).otherwise(F.col("num")).alias("value")))
+    return newest.select("code", F.col("item").alias("measure"),
+                         F.when(percent, F.col("num") / 100).otherwise(F.col("num")).alias("value"))
 
 
 def _metric_rows(series: DataFrame) -> DataFrame:

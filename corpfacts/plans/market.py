@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpfacts.functions.periods import compact_day, parse_day
@@ -10,7 +12,7 @@ from corpfacts.functions.values import (digits_number, parse_double_or_zero, par
                                         parse_integer_or_zero)
 from corpfacts.operators.history import pick_per_key
 from corpfacts.plans.common import reference_list, universe
-from corpfacts.plans.companies import industry_memberships
+from corpfacts.plans.companies import industry_memberships, theme_memberships
 from corpfacts.sources.tables import read_table
 
 FLOW_NUMBERS = ["close", "change", "volume", "inst_buy", "inst_sell", "inst_net",
@@ -135,3 +137,61 @@ def industry_per_quantiles(spark: SparkSession, root: str,
             .select("industry", "trade_date", "companies",
                     F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"),
                     F.col("_q")[2].alias("p75")))
+
+
+# What the daily panel takes from prices, investor flows and valuations.
+PANEL_COLUMNS = {"close": "double", "volume": "double", "inst_net": "bigint", "foreign_net": "bigint",
+                 "per": "double", "pbr": "double", "dividend_yield": "double"}
+
+
+def market_panel_from(prices: DataFrame, flows: DataFrame, valuations: DataFrame,
+                      tracked: DataFrame) -> DataFrame:
+    """Prices, flows and valuations of one company and day in one row; what is missing is null.
+
+    Each input has one row per company and day at most, so stacking them and taking the
+    one value of each column aligns all three with a single shuffle.
+    """
+    def part(rows: DataFrame, *own: str) -> DataFrame:
+        return rows.select("code", "trade_date", *[
+            (F.col(name) if name in own else F.lit(None)).cast(kind).alias(name)
+            for name, kind in PANEL_COLUMNS.items()])
+
+    rows = (part(prices, "close", "volume").unionByName(part(flows, "inst_net", "foreign_net"))
+            .unionByName(part(valuations, "per", "pbr", "dividend_yield")))
+    return (rows.join(tracked, "code", "left_semi").where(F.col("trade_date").isNotNull())
+            .groupBy("code", "trade_date").agg(*[F.max(name).alias(name) for name in PANEL_COLUMNS]))
+
+
+def market_panel(spark: SparkSession, root: str, from_date: dt.date = dt.date(2024, 3, 1),
+                 to_date: dt.date = dt.date(2024, 9, 30)) -> DataFrame:
+    """Daily prices, investor flows and valuation per tracked company, both days included."""
+    days = F.col("trade_date").between(F.lit(from_date), F.lit(to_date))
+    rows = valuation_rows(market_lines(spark, root, "valuation")).where(days)
+    valuations = pick_per_key(rows, ["code", "trade_date"], (("file_name", "desc"), ("line_no", "desc")),
+                              ["per", "pbr", "dividend_yield"])
+    return market_panel_from(price_history(spark, root).where(days), investor_flows(spark, root).where(days),
+                             valuations, universe(spark, root))
+
+
+def monthly_returns(prices: DataFrame) -> DataFrame:
+    """(code, month, month_return) from one month's last price to the next month's.
+
+    A month without a price, or after one, has no return, nor has one after a price of 0.
+    """
+    ends = (prices.groupBy("code", F.trunc("trade_date", "month").alias("month"))
+            .agg(F.max_by("close", "trade_date").alias("price")))
+    months = Window.partitionBy("code").orderBy("month")
+    before = F.when(F.lag("month").over(months) == F.add_months("month", -1), F.lag("price").over(months))
+    return (ends.withColumn("before", before).where(F.col("before") > 0)
+            .select("code", "month", (F.col("price") / F.col("before") - 1).alias("month_return")))
+
+
+def theme_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Mean monthly return of each theme's companies.
+
+    Returns are worked out once per company, before themes repeat them, and the mean is
+    combined within tasks, so a theme of very many companies is no heavy key.
+    """
+    returns = monthly_returns(price_history(spark, root))
+    return (returns.join(theme_memberships(spark, root), "code").groupBy("theme", "month")
+            .agg(F.count("*").alias("companies"), F.avg("month_return").alias("mean_return")))

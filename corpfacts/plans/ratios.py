@@ -142,7 +142,7 @@ def investment_ratios_from(history: DataFrame, primary: DataFrame, tracked: Data
     out = (history.withColumn("basis", canonical_basis("basis_raw"))
            .transform(lambda d: keep_primary_basis(d, primary))
            .join(tracked, "code", "left_semi"))
-    return out.select("code", "basis", "period", "item", scaled.alias("value"))
+    return out.select("code", "basis", "basis_raw", "period", "item", scaled.alias("value"))
 
 
 def investment_ratios(spark: SparkSession, root: str) -> DataFrame:
@@ -154,13 +154,12 @@ def investment_ratios(spark: SparkSession, root: str) -> DataFrame:
 def highlights(spark: SparkSession, root: str) -> DataFrame:
     """Highlights keyed by the raw period label, so estimates and actuals coexist."""
     rows = (with_parsed_value(metric_source(spark, root, "highlight"))
-            .withColumn("basis_raw", F.trim("basis"))
+            .withColumn("basis", canonical_basis("basis"))
             .withColumn("period_label", F.col("period")))
-    key = ["code", "basis_raw", "frequency", "period_label", "item"]
+    key = ["code", "basis", "frequency", "period_label", "item"]
     newest = pick_per_key(rows, key, LOAD_ORDER, ["num", "loaded_at", "batch_id", "ordinal"])
     scaled = F.when(F.col("item").contains("%"), F.col("num") / 100).otherwise(F.col("num"))
-    out = (newest.withColumn("basis", canonical_basis("basis_raw"))
-           .transform(lambda d: keep_primary_basis(d, _primary(spark, root))))
+    out = keep_primary_basis(newest, _primary(spark, root))
     return out.select("code", "basis", "frequency", "period_label",
                       slash_month("period_label").alias("period"),
                       is_estimate("period_label").alias("is_estimate"),

@@ -39,7 +39,8 @@ QUALIFY row_number() OVER (PARTITION BY code ORDER BY period DESC NULLS LAST, (f
                            (basis = '연결') DESC) = 1
 ),
 b AS (
-  SELECT s.code, s.frequency, s.period, s.is_estimate, split_part(s.item, '(', 1) AS item, s.value
+  SELECT s.code, s.frequency, s.period, s.is_estimate, split_part(s.item, '(', 1) AS item, s.item AS full_item, s.value,
+         s.loaded_at, s.basis_raw
   FROM s JOIN p ON p.code = s.code AND p.basis = s.basis
   WHERE s.frequency IN ('연간', '분기')
 ), k AS (
@@ -58,8 +59,10 @@ b AS (
       WHEN k.frequency = '분기' AND NOT k.is_estimate AND rk = 2 THEN '_LQ'
       WHEN k.frequency = '분기' AND k.is_estimate AND rk = 1 THEN '_Q (E)' END AS block
   FROM k JOIN pr USING (code, frequency, is_estimate, period)
+  QUALIFY dense_rank() OVER (PARTITION BY code, frequency, is_estimate, period
+                             ORDER BY loaded_at DESC, basis_raw) = 1
 )
-SELECT code, block, item, max(period) AS period, avg(value) AS value
+SELECT code, block, item, max(period) AS period, arg_min(value, full_item) AS value
 FROM blk
 WHERE block IS NOT NULL
   AND (code, frequency) IN (SELECT code, frequency FROM k WHERE NOT is_estimate)

@@ -50,11 +50,11 @@ tm AS (
   FROM s JOIN lp ON lp.code = s.code AND lp.frequency = s.frequency AND lp.period = s.period
   WHERE s.item IN ('PER', 'PBR', 'ROE', '순이익률', '영업이익률', 'EPS (개별)', 'EPS (연결지배)', 'BPS (지분법)')
 ), fy AS (
-  SELECT code, item, (CASE WHEN regexp_full_match(replace(replace(value, ',', ''), '%', ''), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(replace(replace(value, ',', ''), '%', '') AS DOUBLE) END) AS num FROM indicator_snapshots
+  SELECT code, item, snapshot_id, (CASE WHEN regexp_full_match(replace(replace(value, ',', ''), '%', ''), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(replace(replace(value, ',', ''), '%', '') AS DOUBLE) END) AS num FROM indicator_snapshots
   WHERE kind = 'five_year' AND code IN (SELECT DISTINCT code FROM reference_lists WHERE list_name = 'universe' AND code IS NOT NULL)
-    AND snapshot_id = (SELECT max(snapshot_id) FROM indicator_snapshots WHERE kind = 'five_year')
 ), fy1 AS (
-  SELECT code, item, max(num) AS num FROM fy GROUP BY code, item
+  SELECT code, item, num FROM fy WHERE num IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY code, item ORDER BY snapshot_id DESC, num DESC) = 1
 )
 SELECT code, measure, value FROM tm
 UNION ALL SELECT code, measure, value FROM lt
@@ -102,7 +102,8 @@ QUALIFY row_number() OVER (PARTITION BY code ORDER BY period DESC NULLS LAST, (f
                            (basis = '연결') DESC) = 1
 ),
 b AS (
-  SELECT s.code, s.frequency, s.period, s.is_estimate, split_part(s.item, '(', 1) AS item, s.value
+  SELECT s.code, s.frequency, s.period, s.is_estimate, split_part(s.item, '(', 1) AS item, s.item AS full_item, s.value,
+         s.loaded_at, s.basis_raw
   FROM s JOIN p ON p.code = s.code AND p.basis = s.basis
   WHERE s.frequency IN ('연간', '분기')
 ), k AS (
@@ -121,8 +122,10 @@ b AS (
       WHEN k.frequency = '분기' AND NOT k.is_estimate AND rk = 2 THEN '_LQ'
       WHEN k.frequency = '분기' AND k.is_estimate AND rk = 1 THEN '_Q (E)' END AS block
   FROM k JOIN pr USING (code, frequency, is_estimate, period)
+  QUALIFY dense_rank() OVER (PARTITION BY code, frequency, is_estimate, period
+                             ORDER BY loaded_at DESC, basis_raw) = 1
 )
-SELECT code, block, item, max(period) AS period, avg(value) AS value
+SELECT code, block, item, max(period) AS period, arg_min(value, full_item) AS value
 FROM blk
 WHERE block IS NOT NULL
   AND (code, frequency) IN (SELECT code, frequency FROM k WHERE NOT is_estimate)

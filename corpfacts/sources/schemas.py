@@ -58,11 +58,11 @@ RAW_SCHEMAS = {
         ("loaded_at", TS)),
     "web_pages": _schema(
         ("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)),
+    "company_pages": _schema(
+        ("page_id", L), ("url", S), ("fetched_at", TS), ("html", S)),
+    "earnings_crawls": _schema(
+        ("batch_id", L), ("ordinal", L), ("loaded_at", TS), ("code", S),
+        ("basis", S), ("frequency", S), ("period", S), ("item", S), ("value", S)),
+    "download_files": _schema(
+        ("file_id", L), ("file_name", S), ("content", S)),
 }
-
-# Columns of a downloaded market CSV when read straight from files: every
-# field is text, the trading code may live only in the file name.
-FLOW_CSV_SCHEMA = _schema(
-    ("trade_date", S), ("close", S), ("change", S), ("volume", S),
-    ("inst_buy", S), ("inst_sell", S), ("inst_net", S), ("foreign_buy", S),
-    ("foreign_sell", S), ("foreign_net", S))

@@ -9,11 +9,11 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from corpfacts.plans import (companies, earnings, indicators, market, pages, quality, ratios,
-                             refresh, screening, statements, texts)
+from corpfacts.plans import (companies, company_pages, downloads, earnings, indicators, market, pages,
+                             quality, ratios, refresh, screening, statements, texts)
 from corpfacts.streaming import histories
 
-MODULES = [companies, earnings, indicators, market, pages, quality, ratios, refresh, screening,
+MODULES = [companies, company_pages, downloads, earnings, indicators, market, pages, quality, ratios, refresh, screening,
            statements, texts, histories]
 # Queries whose job function carries a longer name.
 ALIASES = {"valuation_stream": histories.valuation_stream_table}
