@@ -8,20 +8,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Columns of the widest table that a pivot makes; their names come to the driver.
+MOST_COLUMNS = 5000
+
+
 def pivot_metrics(df: DataFrame, index: Sequence[str], item: str, value: str,
                   items: Sequence[str] | None = None) -> DataFrame:
     """Long to wide, one column per item; duplicates at a cell are averaged.
 
-    Rows with a null index or item are left out, as are index rows whose
-    values are all null.  Pass ``items`` whenever they are known: without
-    a value list Spark runs an extra job to find them.
+    Rows with a null index, item or value are left out, so each column has a value.
+    Without ``items`` their names are read first; more than ``MOST_COLUMNS`` of them
+    make no useful table and raise a ValueError.
     """
-    clean = df.where(F.col(item).isNotNull() & F.col(value).isNotNull())
-    for c in index:
-        clean = clean.where(F.col(c).isNotNull())
-    grouped = clean.groupBy(*index)
-    pivoted = grouped.pivot(item, list(items)) if items is not None else grouped.pivot(item)
-    return pivoted.agg(F.avg(value))
+    clean = df.dropna(subset=[*index, item, value])
+    if items is None:
+        items = sorted(row[0] for row in clean.select(item).distinct().limit(MOST_COLUMNS + 1).collect())
+        if len(items) > MOST_COLUMNS:
+            raise ValueError(f"more than {MOST_COLUMNS} different names in {item}")
+    return clean.groupBy(*index).pivot(item, list(items)).agg(F.avg(value))
 
 
 def unpivot_metrics(df: DataFrame, ids: Sequence[str], item: str = "item",
@@ -33,12 +37,6 @@ def unpivot_metrics(df: DataFrame, ids: Sequence[str], item: str = "item",
     return long.where(F.col(value).isNotNull()) if drop_nulls else long
 
 
-def drop_null_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Remove columns that hold no value at all (one aggregation job)."""
-    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in df.columns]).first()
-    return df.select(*[f"`{c}`" for c in df.columns if c in keep or counts[c] > 0])
-
-
 def _mean_of(values: Column) -> Column:
     """Mean of an array of doubles, added in its order; null for an empty one."""
     total = F.aggregate(values, F.lit(0.0), lambda sum_, value: sum_ + value)

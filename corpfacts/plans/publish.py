@@ -9,50 +9,50 @@ merged with the same newest-wins rule.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpfacts.operators.history import LOAD_ORDER, pick_per_key
-from corpfacts.operators.reshape import drop_null_columns
-from corpfacts.plans import companies, earnings, indicators, market, pages, ratios, statements, texts
+from corpfacts.operators.reshape import pivot_metrics
+from corpfacts.plans import (companies, company_pages, downloads, earnings, indicators, market, pages, ratios,
+                             statements, texts)
 from corpfacts.plans.common import universe
 from corpfacts.plans.facts import prepare_statement_rows, statement_rows
 from corpfacts.sources.schemas import RAW_SCHEMAS
-from corpfacts.sources.sinks import (current_version, export_table, read_current, write_snapshot,
-                                     write_table)
+from corpfacts.sources.sinks import (buckets_in, current_version, export_table, read_buckets, read_current,
+                                     write_buckets, write_snapshot, write_table)
 from corpfacts.sources.tables import read_snapshots, read_table
 
 
 def merge_into(spark: SparkSession, path: str, loaded: DataFrame, keys: Sequence[str],
                order=LOAD_ORDER) -> DataFrame:
-    """Upsert ``loaded`` into the stored history at ``path``; returns the new version."""
-    rows = loaded
-    if current_version(spark, path) is not None:
-        rows = loaded.unionByName(read_current(spark, path), allowMissingColumns=True)
-    write_table(pick_per_key(rows, keys, order), path)
-    return read_current(spark, path)
+    """Upsert ``loaded`` into the stored history at ``path``; returns all of it.
 
+    Only the buckets of companies in the load are read and written anew.
+    """
+    return _merge(spark, path, loaded, lambda rows: pick_per_key(rows, keys, order))
 
-def publish_wide(long: DataFrame, index: Sequence[str], name, value: str, path: str) -> DataFrame:
-    """Write ``long`` as one column per measure name, all-null columns dropped.
 
-    The list of names is read first (a small distinct), so the pivot gets
-    explicit values and runs as a single aggregation.
-    """
-    named = long.withColumn("_name", name)
-    names = [r[0] for r in named.select("_name").where(F.col("_name").isNotNull())
-             .distinct().orderBy("_name").collect()]
-    wide = named.groupBy(*index).pivot("_name", names).agg(F.avg(value))
-    wide = drop_null_columns(wide, keep=index)
-    write_table(wide, path)
-    return read_current(spark_of(long), path)
+def _merge(spark: SparkSession, path: str, loaded: DataFrame,
+           reduce_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``reduce_rows`` keeps of the loaded rows and those of the same buckets."""
+    touched = buckets_in(loaded)
+    stored = read_buckets(spark, path, touched)
+    rows = loaded if stored is None else loaded.unionByName(stored, allowMissingColumns=True)
+    write_buckets(reduce_rows(rows), path, touched)
+    return read_current(spark, path)
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def publish_wide(long: DataFrame, index: Sequence[str], name, value: str, path: str) -> DataFrame:
+    """Write ``long`` as one column per measure name with a value."""
+    named = long.select(F.struct(*index).alias("_index"), F.col(value), name.alias("_name"))
+    wide = pivot_metrics(named, ["_index"], "_name", value)
+    write_table(wide.select("_index.*", *[f"`{c}`" for c in wide.columns if c != "_index"]), path)
+    return read_current(long.sparkSession, path)
 
 
 # ---------------------------------------------------------------- companies
@@ -83,17 +83,15 @@ def upsert_texts(spark: SparkSession, root: str, out: str) -> dict[str, DataFram
 
 # --------------------------------------------------------------- fact pages
 
-def upsert_statement_history(spark: SparkSession, root: str, path: str) -> DataFrame:
-    """Merge loaded statement lines into the stored history; purge untracked companies."""
-    rows = prepare_statement_rows(statement_rows(spark, root))
-    if current_version(spark, path) is not None:
-        stored = read_current(spark, path).withColumn("ordinal", F.lit(0).cast("long"))
-        rows = rows.unionByName(stored, allowMissingColumns=True)
-    history = (pick_per_key(rows, statements.STATEMENT_KEY, LOAD_ORDER)
-               .join(universe(spark, root), "code", "left_semi")
-               .select(*statements.HISTORY_COLUMNS))
-    write_table(history, path)
-    return read_current(spark, path)
+def upsert_statement_history(spark: SparkSession, root: str, path: str,
+                             loaded: DataFrame | None = None) -> DataFrame:
+    """Merge statement lines into the stored history; returns its tracked companies.
+
+    ``loaded`` are lines as crawled, the stored ones if not given.
+    """
+    rows = prepare_statement_rows(statement_rows(spark, root) if loaded is None else loaded)
+    history = merge_into(spark, path, rows, statements.STATEMENT_KEY)
+    return (history.join(universe(spark, root), "code", "left_semi").select(*statements.HISTORY_COLUMNS))
 
 
 def upsert_ratio_history(spark: SparkSession, root: str, path: str) -> DataFrame:
@@ -112,11 +110,7 @@ def upsert_investment_history(spark: SparkSession, root: str, path: str) -> Data
 
 def upsert_earnings_history(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Merge loaded earnings; each period keeps all items of its newest load."""
-    rows = earnings.earnings_rows(spark, root)
-    if current_version(spark, path) is not None:
-        rows = rows.unionByName(read_current(spark, path), allowMissingColumns=True)
-    write_table(earnings.earnings_history_from(rows), path)
-    return read_current(spark, path)
+    return _merge(spark, path, earnings.earnings_rows(spark, root), earnings.earnings_history_from)
 
 
 # ------------------------------------------------------------------ market
@@ -180,3 +174,53 @@ def store_page_tables(spark: SparkSession, root: str, out: str) -> DataFrame:
     write_table(pages.page_rejects_from(stored), os.path.join(out, "page_rejects"))
     write_table(pages.page_cells_from(stored), os.path.join(out, "page_cells"))
     return read_current(spark, os.path.join(out, "page_cells"))
+
+
+def load_company_pages(spark: SparkSession, root: str, out: str) -> None:
+    """Load stored company pages: statements into their history, five-year and recent
+    indicators as labelled snapshots, and pages that cannot be read into the rejects table.
+
+    A page counts as one batch.  The label of a snapshot is the time of its newest page.
+    """
+    stored = company_pages.company_pages(spark, root)
+    write_table(pages.page_rejects_from(stored), os.path.join(out, "company_page_rejects"))
+    rows = company_pages.statement_page_rows_from(stored).withColumnRenamed("page_id", "batch_id")
+    upsert_statement_history(spark, root, os.path.join(out, "statement_history"), rows)
+    metrics = company_pages.metric_page_rows_from(stored).withColumnRenamed("page_id", "batch_id")
+    write_table(metrics, os.path.join(out, "metric_rows"))
+    found = company_pages.indicator_page_rows_from(stored)
+    write_table(found, os.path.join(out, "indicator_rows"))
+    listed = read_current(spark, os.path.join(out, "indicator_rows")).where("kind <> 'series'")
+    newest = listed.agg(F.date_format(F.max("loaded_at"), "yyyyMMdd_HHmm").alias("label")).first()["label"]
+    if newest is not None:
+        current = pick_per_key(listed, ["kind", "code", "item"], (("loaded_at", "desc"), ("page_id", "desc")),
+                               ["value"])
+        write_snapshot(current, os.path.join(out, "indicator_snapshots"), newest)
+
+
+def load_market_files(spark: SparkSession, root: str, files: DataFrame, out: str) -> None:
+    """Load whole CSV files (see ``downloads.read_download_folder``) into flows and valuations.
+
+    Broken lines go to a table of their own.
+    """
+    write_table(downloads.market_file_import_from(files), os.path.join(out, "market_lines"))
+    write_table(downloads.market_file_rejects_from(files), os.path.join(out, "market_line_rejects"))
+    lines = read_current(spark, os.path.join(out, "market_lines"))
+    write_table(market.investor_flows_from(lines.where("kind = 'flows'")), os.path.join(out, "investor_flows"))
+    write_table(market.daily_valuation_from(lines.where("kind = 'valuation'"), universe(spark, root)),
+                os.path.join(out, "daily_valuation"))
+
+
+def store_market_panel(panel: DataFrame, path: str) -> None:
+    """Store the daily panel by month, so that a date range reads only its months."""
+    write_by = F.date_format("trade_date", "yyyy-MM")
+    panel.withColumn("month", write_by).hint("rebalance", "month").write.partitionBy("month").parquet(path)
+
+
+def read_market_panel(spark: SparkSession, path: str, from_date: dt.date, to_date: dt.date) -> DataFrame:
+    """Days of a stored panel from one date to another, both included."""
+    months = F.col("month").between(f"{from_date:%Y-%m}", f"{to_date:%Y-%m}")
+    schema = "code string, trade_date date, " + ", ".join(
+        f"{name} {kind}" for name, kind in market.PANEL_COLUMNS.items()) + ", month string"
+    return (spark.read.schema(schema).parquet(path)
+            .where(months & F.col("trade_date").between(F.lit(from_date), F.lit(to_date))).drop("month"))

@@ -10,7 +10,7 @@ from corpfacts.functions.periods import is_estimate, slash_month
 from corpfacts.functions.values import parse_value
 from corpfacts.operators.history import LOAD_ORDER, pick_per_key
 from corpfacts.operators.joins import keep_primary_basis
-from corpfacts.operators.reshape import rank_periods, steady_mean
+from corpfacts.operators.reshape import pivot_metrics, rank_periods, steady_mean
 from corpfacts.plans.common import universe
 from corpfacts.plans.earnings import ANNUAL, QUARTERLY, contains_any, primary_basis
 from corpfacts.plans.facts import metric_source, with_parsed_value
@@ -102,6 +102,11 @@ def ratio_series(spark: SparkSession, root: str) -> DataFrame:
                              universe(spark, root))
 
 
+def ratio_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The ratio series as one row per company, basis, frequency and period."""
+    return pivot_metrics(ratio_series(spark, root), ["code", "basis", "frequency", "period"], "item", "value")
+
+
 def ratio_latest_from(series: DataFrame) -> DataFrame:
     """Latest and comparison-slot ratio values per company, basis and item."""
     ranked = rank_periods(series, ["code", "basis", "frequency"], max_rank=5)

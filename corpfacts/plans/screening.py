@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpfacts.operators.reshape import pivot_metrics
 from corpfacts.plans.common import universe
 from corpfacts.plans.companies import company_profile
 from corpfacts.plans.earnings import earnings_latest_from, earnings_series, primary_basis
@@ -62,13 +63,7 @@ def screening_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screening_wide(rows: DataFrame) -> DataFrame:
-    """One row per company, one column per measure (all-null columns dropped).
-
-    The measure list is read first so the pivot gets explicit values.
-    """
-    measures = [r["measure"] for r in rows.select("measure").distinct().orderBy("measure").collect()]
-    wide = (rows.groupBy("code", "name", "industry").pivot("measure", measures)
-            .agg(F.first("value", ignorenulls=True)))
-    counts = wide.agg(*[F.count(F.col(f"`{m}`")).alias(m) for m in measures]).first()
-    return wide.select("code", "name", "industry",
-                       *[F.col(f"`{m}`") for m in measures if counts[m] > 0])
+    """One row per company, one column per measure with a value."""
+    company = rows.select(F.struct("code", "name", "industry").alias("company"), "measure", "value")
+    wide = pivot_metrics(company, ["company"], "measure", "value")
+    return wide.select("company.*", *[f"`{c}`" for c in wide.columns if c != "company"])

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpfacts.operators.history import LOAD_ORDER, pick_per_key, with_previous
 from corpfacts.operators.joins import join_null_safe
+from corpfacts.operators.reshape import pivot_metrics
 from corpfacts.plans.common import universe
 from corpfacts.plans.facts import prepare_statement_rows, statement_rows
 
@@ -127,3 +128,15 @@ def key_figure_growth_from(figures: DataFrame) -> DataFrame:
 def key_figure_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year growth of revenue, operating income and net income."""
     return key_figure_growth_from(key_figures(spark, root))
+
+
+def statement_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The statement history as analysts export it: one column per account line.
+
+    A label that a statement uses more than once is told apart by its line number.
+    """
+    key = ["code", "statement", "basis", "frequency", "period"]
+    history = statement_history(spark, root)
+    lines = Window.partitionBy(*key, "item")
+    name = F.when(F.count("*").over(lines) > 1, F.concat_ws(" ", "item", "item_order")).otherwise(F.col("item"))
+    return pivot_metrics(history.withColumn("line", name), key, "line", "value")

@@ -1,4 +1,4 @@
-"""Readers: stored tables, CSV download folders and snapshot folders."""
+"""Readers: stored tables and snapshot folders."""
 
 from __future__ import annotations
 
@@ -30,33 +30,6 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType,
-                    header: bool = True) -> DataFrame:
-    """All UTF-8 CSV files of a folder as one table with a declared schema.
-
-    ``file_name`` is added from the file metadata; large files may be split
-    across tasks, so callers order lines by file name and then by values.
-    """
-    df = (spark.read.schema(schema)
-          .option("header", header).option("encoding", "UTF-8")
-          .option("mode", "PERMISSIVE")
-          .csv(path))
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
-
-
-def read_csv_keyed(spark: SparkSession, path: str, schema: T.StructType,
-                   name_pattern: str = r"^A([0-9A-Za-z]{6})_",
-                   key_column: str = "code") -> DataFrame:
-    """As :func:`read_csv_folder`; the key comes from the file name.
-
-    Flow downloads are named ``A{code}_{from}_{to}.csv`` and carry no code
-    column, so the code is cut from the file name by ``name_pattern``.
-    """
-    df = read_csv_folder(spark, path, schema)
-    return df.withColumn(key_column,
-                         F.regexp_extract("file_name", name_pattern, 1))
-
-
 def read_snapshots(spark: SparkSession, path: str, schema: T.StructType,
                    label: str = "snapshot_id") -> DataFrame:
     """Every labelled batch written by :func:`corpfacts.sources.sinks.write_snapshot`.

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpfacts.plans import market, pages, publish, refresh, screening, statements
-from corpfacts.sources.schemas import FLOW_CSV_SCHEMA
-from corpfacts.sources.sinks import (current_version, export_table, read_current, write_snapshot,
-                                     write_table)
-from corpfacts.sources.tables import read_csv_keyed, read_snapshots
+from corpfacts.sources.sinks import (buckets_in, current_version, export_table, read_current, stale_folders,
+                                     write_snapshot, write_table)
+from corpfacts.sources.tables import read_snapshots
 from tests.conftest import data_dir, rows_of
 
 
@@ -47,8 +46,24 @@ def test_snapshot_labels_replace_only_themselves(spark, tmp_path):
     write_snapshot(spark.createDataFrame([(1,)], "x int"), path, "001")
     write_snapshot(spark.createDataFrame([(2,)], "x int"), path, "002")
     write_snapshot(spark.createDataFrame([(3,)], "x int"), path, "001")
-    got = rows_of(read_snapshots(spark, path, spark.createDataFrame([], "x int").schema))
-    assert got == [(2, "002"), (3, "001")]
+    schema = spark.createDataFrame([], "x int").schema
+    assert rows_of(read_snapshots(spark, path, schema)) == [(2, "002"), (3, "001")]
+    write_snapshot(spark.createDataFrame([], "x int"), path, "001")
+    assert rows_of(read_snapshots(spark, path, schema)) == [(2, "002")]
+
+
+def test_a_small_load_leaves_other_buckets_as_they_are(spark, tmp_path):
+    path, rows = tmp_path / "history", "code string, x int, at int"
+    order = (("at", "desc"),)
+    many = spark.createDataFrame([(f"{code:06}", code, 1) for code in range(300)], rows)
+    publish.merge_into(spark, str(path), many, ["code"], order)
+    few = spark.createDataFrame([("000007", -7, 2), ("000008", -8, 0), ("999999", 9, 2)], rows)
+    merged = publish.merge_into(spark, str(path), few, ["code"], order)
+    assert len(list((path / "version=1").glob("bucket=*"))) == len(buckets_in(few)) <= 3
+    expected = {f"{code:06}": code for code in range(300)} | {"000007": -7, "999999": 9}
+    assert {row.code: row.x for row in merged.collect()} == expected
+    assert len(stale_folders(spark, str(path))) == len(set(buckets_in(few)) & set(buckets_in(many)))
+    assert rows_of(publish.merge_into(spark, str(path), few.limit(0), ["code"], order)) == rows_of(merged)
 
 
 def test_export_writes_parquet_and_csv_with_header(spark, tmp_path):
@@ -59,17 +74,6 @@ def test_export_writes_parquet_and_csv_with_header(spark, tmp_path):
     assert csv.columns == ["code", "value"]
 
 
-def test_flow_files_round_trip_with_code_from_name(spark, tmp_path):
-    folder = tmp_path / "flows"
-    folder.mkdir()
-    # Made-up download lines for the test.
-    (folder / "A000123_20240101_20240131.csv").write_text(
-        "trade_date,close,change,volume,inst_buy,inst_sell,inst_net,foreign_buy,foreign_sell,foreign_net\n"
-        "2024/01/02,\"1,000\",-5,10,1,2,-1,3,4,-1\n", encoding="utf-8")
-    df = read_csv_keyed(spark, str(folder), FLOW_CSV_SCHEMA)
-    assert rows_of(df.select("code", "trade_date", "close")) == [("000123", "2024/01/02", "1,000")]
-
-
 def test_refresh_resumes_and_builds_the_screening_table_once(spark, tmp_path):
     root = data_dir("sf0.001")
     out = str(tmp_path / "refresh")
