@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 from corpfacts.llm.jobs import map_batches, small_batches
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label "
-             "mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+             "mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+             "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder "
+             "munderover semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("audio button canvas datalist head iframe math noscript object option script select "
+UNSEEN = set("annotation audio button canvas datalist head iframe noscript object option script select "
              "style svg template textarea title video".split())
 BOILERPLATE = set("aside dialog footer menu nav".split())
 CONTENT = {"article", "main"}
@@ -42,6 +44,9 @@ NAMES = set("ad ads adsense advert advertisement adverts banner breadcrumb bread
             "subscription toolbar widget".split())
 # Those of them that name parts after an article, which can be longer than it.
 FOLLOWING = set("comment comments disqus recommended related replies reply".split())
+# With one of these in the same name ("has-comments", "related-story-text") they tell something
+# about an article and do not name a part after it.
+ABOUT_ARTICLE = set("allowed article closed disabled enabled has no open story with without".split())
 # An open element of the first kind ends when one of the second kind begins.
 CLOSED_BY = {"p": set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 "
                       "h5 h6 header hr main menu nav ol p pre section table ul".split()),
@@ -129,7 +134,10 @@ class Blocks(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> Element:
         above = self.open[-1]
-        names = {word.lower() for key in ("class", "id") for word in WORDS.findall(attrs.get(key) or "")}
+        names = set()
+        for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+            words = {word.lower() for word in WORDS.findall(name)}
+            names |= words - FOLLOWING if words & ABOUT_ARTICLE else words
         role = (attrs.get("role") or "").lower()
         around = tag in CONTENT or tag in ("html", "body")
         words = frozenset() if around else frozenset(names & NAMES | {"form"} & {tag, role})

@@ -67,6 +67,20 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-
 <aside>More</aside><footer>&copy; us</footer></body></html>"""
 
 
+@pytest.mark.parametrize("name", ["has-comments", "post comments-open", "related-story-text", "story-body"])
+def test_names_that_mention_comments_keep_the_article(name):
+    body = "".join(f"<p>{text}</p>" for text in LONG)
+    comments = "".join(f"<p>Reader {at}: {'so true, and well said. ' * 9}</p>" for at in range(9))
+    page = (f"<article><p>{LONG[0]} lead</p><div class='{name}'>{body}</div>"
+            f"<div id='comments' class='comments-area'>{comments}</div></article>")
+    assert main_text(f"<html><body>{page}</body></html>").split("\n") == [f"{LONG[0]} lead", *LONG]
+
+
+def test_formulas_stay_in_their_paragraph():
+    page = f"<article><p>{LONG[0]} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert main_text(f"<html><body>{page}</body></html>") == f"{LONG[0]} x=2 holds."
+
+
 def test_main_text_leaves_out_the_parts_around(spark):
     expected = "A & B\nFirst bold line goes on.\nSecond, with a link.\nShort."
     assert main_text(PAGE) == expected
