@@ -44,7 +44,7 @@ class LanguageModel(NamedTuple):
 def letters(text: str | None) -> bytes:
     """Lower-cased letters of a text with one space around each run; empty without letters."""
     found = _OTHERS.sub(" ", (text or "").lower()).strip()
-    return f" {found} ".encode(errors="replace") if found else b""
+    return f" {found} ".encode(errors="replace") if any(map(str.isalpha, found)) else b""
 
 
 def mark_grams(data: bytes, present: np.ndarray) -> None:

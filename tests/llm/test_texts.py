@@ -184,3 +184,7 @@ def test_neighbours_match_brute_force_and_skip_unusable_vectors(spark):
         order = [at for at in np.lexsort((np.arange(300), -scores)) if at != query][:3]
         expected += [(query, rank + 1, int(at)) for rank, at in enumerate(order)]
     assert [tuple(row)[:3] for row in found] == expected
+
+
+def test_fractions_and_raised_digits_are_no_letters():
+    assert [letters(text) for text in ("½ ² ①", "12", None, "½ a")] == [b"", b"", b"", " ½ a ".encode()]
