@@ -134,6 +134,18 @@ def earnings_latest(spark: SparkSession, root: str) -> DataFrame:
     return earnings_latest_from(series, primary_basis_from(series))
 
 
+def crawled_figures(crawls: DataFrame) -> DataFrame:
+    """Archived earnings figures with canonical basis, month, estimate flag and scaled value.
+
+    Rows whose value is missing are left out.
+    """
+    basis = F.when(F.col("basis").contains(CONSOLIDATED), CONSOLIDATED).otherwise(SEPARATE)
+    return monthly(with_parsed_value(crawls).withColumn("basis", basis)).select(
+        "code", "basis", "frequency", "period", "item", "loaded_at", "batch_id", "ordinal", "is_estimate",
+        F.when(contains_any(F.col("item"), EARNINGS_PERCENT_WORDS), F.col("num") / 100)
+         .otherwise(F.col("num")).alias("value"))
+
+
 def earnings_surprises_from(crawls: DataFrame) -> DataFrame:
     """First reported figures with the last forecast loaded before them.
 
@@ -142,11 +154,7 @@ def earnings_surprises_from(crawls: DataFrame) -> DataFrame:
     """
     load = ["loaded_at", "batch_id"]
     key = ["code", "basis", "frequency", "period", "item"]
-    basis = F.when(F.col("basis").contains(CONSOLIDATED), CONSOLIDATED).otherwise(SEPARATE)
-    rows = monthly(with_parsed_value(crawls).withColumn("basis", basis)).select(
-        *key, *load, "ordinal", "is_estimate",
-        F.when(contains_any(F.col("item"), EARNINGS_PERCENT_WORDS), F.col("num") / 100)
-         .otherwise(F.col("num")).alias("value"))
+    rows = crawled_figures(crawls)
     reported = F.when(~F.col("is_estimate"), F.struct(*load, "ordinal", "value"))
     known = (F.struct(*load) < F.struct(*[F.col("first_report")[name] for name in load])) & F.col("is_estimate")
     newest_first = F.struct(*load, (-F.col("ordinal")).alias("order"), "value")

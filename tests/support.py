@@ -9,12 +9,12 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from corpfacts.plans import (companies, company_pages, downloads, earnings, indicators, market, pages,
-                             quality, ratios, refresh, screening, statements, texts)
+from corpfacts.plans import (backtests, companies, company_pages, comparisons, downloads, earnings, indicators,
+                             market, pages, quality, ratios, refresh, screening, statement_loads, statements, texts)
 from corpfacts.streaming import histories
 
 MODULES = [companies, company_pages, downloads, earnings, indicators, market, pages, quality, ratios, refresh, screening,
-           statements, texts, histories]
+           statements, texts, histories, backtests, comparisons, statement_loads]
 # Queries whose job function carries a longer name.
 ALIASES = {"valuation_stream": histories.valuation_stream_table}
 
