@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from operator import itemgetter
@@ -35,19 +36,25 @@ LOOK_ALIKES = dict(zip("аеорсухіјѕАВЕКМНОРСТХІЈЅοΑΒΕ
 # Full-width forms of ASCII.
 LOOK_ALIKES |= {chr(code + 0xFEE0): chr(code) for code in range(0x21, 0x7F)}
 
+_TO_LATIN = str.maketrans(LOOK_ALIKES)
+
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _SPELLED = rf"\b{_WORD}(?:[ -]{_WORD}){{6,}}\b"
+# An address read out: four numbers of up to three digits with "dot" between them.
+_SPELLED_PART = rf"{_WORD}(?:[ -]{_WORD}){{0,2}}"
+_SPELLED_IP = rf"\b{_SPELLED_PART}(?: dot {_SPELLED_PART}){{3}}\b"
 _AT = r"\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?"
 _DOT = r"\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?"
 # name at host dot org, with at least one spelled dot behind the "at".
 _SPOKEN = r"(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot [a-z0-9-]+)+\b)"
 _SPOKEN_DOT = r"(?<=[a-z0-9]) dot (?=[a-z0-9])"
-_ALIKE = "[" + "".join(map(re.escape, LOOK_ALIKES)) + "]"
 _DISGUISES = re.compile(
-    rf"(?P<plus>\bplus (?={_SPELLED}))|(?P<digits>{_SPELLED})|(?P<at>{_AT}|{_SPOKEN})"
-    rf"|(?P<dot>{_DOT}|{_SPOKEN_DOT})|(?P<alike>{_ALIKE})", re.IGNORECASE)
+    rf"(?P<plus>\bplus (?={_SPELLED}))|(?P<digits>{_SPELLED_IP}|{_SPELLED})|(?P<at>{_AT}|{_SPOKEN})"
+    rf"|(?P<dot>{_DOT}|{_SPOKEN_DOT})", re.IGNORECASE)
+_SPELLED_SIGN = re.compile(rf"{_WORD}|dot", re.IGNORECASE)
+_SIGNS = DIGIT_WORDS | {"dot": "."}
 _HINT = re.compile(rf"[\[({{<]\s?(?:at|@|dot|\.)\s?[\])}}>]| dot |\b{_WORD}(?:[ -]{_WORD}){{6}}", re.IGNORECASE)
-_ALIKE_HINT = re.compile(_ALIKE)
+_ALIKE_HINT = re.compile("[" + "".join(map(re.escape, LOOK_ALIKES)) + "]")
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -87,29 +94,44 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
-def rewrite(text: str) -> tuple[str, list[int], list[int]]:
-    """The text without disguises, and where each of its characters starts and ends in ``text``."""
-    parts, starts, ends, last = [], [], [], 0
+class Clear:
+    """A text without disguises that knows where its characters came from.
 
-    def keep(until: int) -> None:
-        parts.append(text[last:until])
-        starts.extend(range(last, until))
-        ends.extend(range(last + 1, until + 1))
+    Look-alikes are replaced one for one and keep their places, so only the other changes
+    are remembered: three numbers for each sign that stands for several characters.
+    """
 
-    for match in _DISGUISES.finditer(text):
-        keep(match.start())
-        last = match.end()
-        if match.lastgroup == "digits":
-            for word in re.finditer(_WORD, match[0], re.IGNORECASE):
-                parts.append(DIGIT_WORDS[word[0].lower()])
-                starts.append(match.start() + word.start())
-                ends.append(match.start() + word.end())
-        else:
-            parts.append({"plus": "+", "at": "@", "dot": "."}.get(match.lastgroup) or LOOK_ALIKES.get(match[0], match[0]))
-            starts.append(match.start())
-            ends.append(match.end())
-    keep(len(text))
-    return "".join(parts), starts, ends
+    def __init__(self, text: str):
+        alike = text if text.isascii() else text.translate(_TO_LATIN)
+        parts, last, length = [], 0, 0
+        self.places, self.starts, self.ends = array("q"), array("q"), array("q")
+        for match in _DISGUISES.finditer(alike):
+            parts.append(alike[last:match.start()])
+            length += match.start() - last
+            last = match.end()
+            if match.lastgroup == "digits":
+                signs = ((_SIGNS[word[0].lower()], match.start() + word.start(), match.start() + word.end())
+                         for word in _SPELLED_SIGN.finditer(match[0]))
+            else:
+                signs = (({"plus": "+", "at": "@", "dot": "."}[match.lastgroup], *match.span()),)
+            for sign, start, end in signs:
+                parts.append(sign)
+                self.places.append(length)
+                self.starts.append(start)
+                self.ends.append(end)
+                length += 1
+        parts.append(alike[last:])
+        self.text = "".join(parts)
+
+    def source(self, place: int) -> tuple[int, int]:
+        """Start and end in the original text of the character at ``place``."""
+        at = bisect_right(self.places, place) - 1
+        if at < 0:
+            return place, place + 1
+        if self.places[at] == place:
+            return self.starts[at], self.ends[at]
+        start = self.ends[at] + place - self.places[at] - 1
+        return start, start + 1
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
@@ -120,12 +142,12 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """
     if not _HINT.search(text) and (text.isascii() or not _ALIKE_HINT.search(text)):
         return []
-    clear, starts, ends = rewrite(text)
+    clear = Clear(text)
     # Plain identifiers of one kind never overlap, so only the last to start by then can cover another.
     taken = {kind: sorted(span[1:] for span in plain if span[0] == kind) for kind in KINDS}
     found = []
-    for kind, start, end in plain_spans(clear):
-        first, last = starts[start], ends[end - 1]
+    for kind, start, end in plain_spans(clear.text):
+        first, last = clear.source(start)[0], clear.source(end - 1)[1]
         before = bisect_right(taken[kind], first, key=itemgetter(0))
         if not before or taken[kind][before - 1][1] < last:
             found.append((kind, first, last))

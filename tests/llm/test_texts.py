@@ -153,6 +153,17 @@ def test_partly_disguised_addresses_are_found_whole(address):
     assert "plain@example.com" in [text[start:end] for _, start, end in plain]
 
 
+@pytest.mark.parametrize("text, kind, hidden", [
+    ("host one nine two dot one six eight dot zero dot one is up", "ip", "one nine two dot one six eight dot zero dot one"),
+    ("к bоb [at] mail dot org, затем", "email", "bоb [at] mail dot org"),
+    ("one dot two dot three", None, None)])
+def test_places_stay_right_behind_replaced_signs(text, kind, hidden):
+    # Made-up identifiers behind and between look-alikes, read-out digits and spelled dots.
+    long = "погода хорошая [dot] " * 3 + text
+    assert [(found, long[start:end]) for found, start, end in disguised_spans(long, plain_spans(long))] == (
+        [(kind, hidden)] if kind else [])
+
+
 def test_mix_meets_its_weights_and_uses_every_document(spark):
     rows = [(at, "w " * (at % 7 + 1), "big" if at % 10 else f"small{at % 4}", 1) for at in range(3000)]
     docs = spark.createDataFrame(rows + [(-1, None, None, 0), (-2, "", "blank", 0)],
