@@ -14,7 +14,7 @@ from corpfacts.plans.facts import prepare_statement_rows, statement_rows
 from corpfacts.plans.publish import merge_into
 from corpfacts.plans.statements import HISTORY_COLUMNS, STATEMENT_KEY
 from corpfacts.session import fresh_folder
-from corpfacts.sources.sinks import buckets_in, read_buckets, read_current
+from corpfacts.sources.sinks import buckets_in, has_table, read_buckets, read_current
 
 HISTORY, LOG = "statement_history", "statement_load_log"
 LOG_COLUMNS = ["batch_id", "code", "loaded_at", "rows", "missing", "added", "changed", "unchanged", "history_rows"]
@@ -54,29 +54,31 @@ def load_statement_crawls(spark: SparkSession, crawls: DataFrame, tracked: DataF
     history, log = os.path.join(out, HISTORY), os.path.join(out, LOG)
     crawls = crawls.join(tracked, "code", "left_semi")
     touched = buckets_in(crawls)
-    logged, stored = read_buckets(spark, log, touched), read_buckets(spark, history, touched)
-    fresh = crawls if logged is None else crawls.join(logged, ["batch_id", "code"], "left_anti")
+    stored = read_buckets(spark, history, touched)
+    fresh = crawls
+    if has_table(spark, log):
+        fresh = crawls.join(spark.read.parquet(log), ["batch_id", "code"], "left_anti")
     lines = prepare_statement_rows(crawls)
     entries = load_log_entries(fresh, lines.limit(0) if stored is None else stored)
-    merge_into(spark, log, entries, ["batch_id", "code"], (("loaded_at", "desc"),))
+    entries.write.mode("append").parquet(log)
     merge_into(spark, history, lines, STATEMENT_KEY)
 
 
 def statement_load_log(spark: SparkSession, root: str) -> DataFrame:
     """Load all stored statement crawls into a new history and report what each one did.
 
-    Crawls arrive in quarterly deliveries, each entered by one write.  A crawl counts as
+    Crawls arrive in yearly deliveries, each entered by one write.  A crawl counts as
     loaded when its last row was.
     """
     rows = statement_rows(spark, root)
     loaded = rows.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
     crawls = rows.drop("loaded_at").join(loaded, "batch_id")
-    quarter = F.date_trunc("quarter", "loaded_at")
-    quarters = sorted(row[0] for row in loaded.select(quarter).distinct().collect())
+    year = F.date_trunc("year", "loaded_at")
+    years = sorted(row[0] for row in loaded.select(year).distinct().collect())
     out, tracked = fresh_folder(spark, "statement-loads"), universe(spark, root)
-    for start in quarters or [None]:
-        load_statement_crawls(spark, crawls.where(quarter == F.lit(start)), tracked, out)
-    return read_current(spark, os.path.join(out, LOG)).select(*LOG_COLUMNS)
+    for start in years or [None]:
+        load_statement_crawls(spark, crawls.where(year == F.lit(start)), tracked, out)
+    return spark.read.parquet(os.path.join(out, LOG)).select(*LOG_COLUMNS)
 
 
 def stored_statement_history(spark: SparkSession, out: str) -> DataFrame:
