@@ -8,9 +8,10 @@
    likely links, a little below the threshold, form a cluster.
 4. The texts of a cluster come together once; full shingle sets decide its links.
 
-Buckets and clusters of any size are cut into chunks, and a task sees two chunks at a
-time.  It returns a spanning forest of what it found, never pairs, so output grows with
-the documents, not with the square of a group.
+Buckets and clusters of any size are cut into chunks, and a task sees at most two chunks
+at a time.  It returns a spanning forest of what it found, never pairs.  Chunks of near
+copies are connected by a few shared members instead of being compared with each other,
+so work and output grow with the documents, not with the square of a group.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ BANDS = 28
 BAND_REGISTERS = 4
 # Five standard errors of an estimate from 112 registers near similarity 0.8.
 ESTIMATE_SLACK = 0.19
-CHUNK_MEMBERS = 1000
+# A chunk holds texts of so many shingles; a text counts for at least LEAST_WEIGHT of them.
 CHUNK_SHINGLES = 2_000_000
+LEAST_WEIGHT = 2000
+# About so many members of a group go into each of its chunks.
+GO_BETWEENS = 32
 COLUMNS_AT_ONCE = 4096
 SMALL_GROUP = 64
 PAIRS_AT_ONCE = 20_000
@@ -190,20 +194,72 @@ def _true_links(width: int, percent: int) -> Callable:
     return decide
 
 
-def _in_chunks(members: DataFrame, sizes: DataFrame, key: str, spread: Column) -> DataFrame:
-    """Members of each group, once for every pair of chunks that their chunk is in."""
-    own = F.pmod(F.xxhash64("id", F.lit(7)), F.col("chunks"))
-    return (members.join(sizes.select(key, spread.cast("long").alias("chunks")), key)
-            .withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-            .select(F.col(key).alias("group"), F.least("own", "other").alias("low"),
-                    F.greatest("own", "other").alias("high"), "id"))
+def _by_chunk(members: DataFrame, contents: DataFrame, link: Callable) -> DataFrame:
+    """Links found by one task for each (group, low, high) of ``members``."""
+    keys = ["group", "low", "high"]
+    rows = members.join(contents, "id").select(*keys, "id", *[name for name in contents.columns if name != "id"])
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), link, "a long, b long")
 
 
-def _by_group(rows: DataFrame, link: Callable) -> DataFrame:
-    keys = ["group", "low", "high"]
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), link,
-                       "a long, b long")
+def _chunk(count: Column) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(7)), count)
+
+
+def _every(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
+
+
+def first_chunks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(group, low, high, id): each member in one chunk of its group, go-betweens in all."""
+    between = F.pmod(F.xxhash64("id", F.lit(13)),
+                     F.greatest("chunks", F.ceil(F.col("size") / GO_BETWEENS))) == 0
+    places = F.when(between, _every(F.col("chunks"))).otherwise(F.array(_chunk(F.col("chunks"))))
+    return members.join(groups, "group").select("group", F.explode(places).alias("low"),
+                                                F.lit(0).cast("long").alias("high"), "id")
+
+
+def open_chunks(members: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
+    """(group, low, high, id): what is left to compare in groups of several chunks.
+
+    Members of a group's largest component are connected already.  Every other member
+    still has to meet all members of its group, so chunks of others meet chunks of all.
+    """
+    placed = stored(members.join(groups.where("chunks > 1"), "group")
+                    .join(components.select(F.col("node").alias("id"), "component"), "id", "left")
+                    .withColumn("component", F.coalesce("component", "id")), "large-groups")
+    largest = (placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+               .groupBy("group").agg(F.max_by("component", F.struct("weight", "component")).alias("largest"),
+                                     (F.sum("weight") - F.max("weight")).alias("others"))
+               .where("others > 0")
+               .select("group", "largest", F.ceil(F.col("others") / CHUNK_SHINGLES).alias("other_chunks")))
+    placed = placed.join(largest, "group")
+    return stored(
+        placed.select("group", _chunk(F.col("chunks")).alias("low"),
+                      F.explode(_every(F.col("other_chunks"))).alias("high"), "id")
+        .union(placed.where("component <> largest")
+               .select("group", F.explode(_every(F.col("chunks"))), _chunk(F.col("other_chunks")), "id")),
+        "open-chunks")
+
+
+def grouped_components(members: DataFrame, contents: DataFrame, link: Callable) -> DataFrame:
+    """(node, component) over the links that ``link`` finds between members of a group.
+
+    ``members`` holds (group, id, weight), ``contents`` what ``link`` reads of each id.
+    Large groups are cut into chunks.  The first pass links within chunks, and a few
+    go-betweens in every chunk connect near copies of different chunks.  Only members
+    outside a group's largest component are then compared with the rest of the group, so
+    a large group of near copies costs in proportion to its members, and no link is lost.
+    """
+    groups = stored(members.groupBy("group").agg(F.count("*").alias("size"), F.sum("weight").alias("weight"))
+                    .where("size > 1")
+                    .select("group", "size", F.ceil(F.col("weight") / CHUNK_SHINGLES).alias("chunks")), "groups")
+    found = connected_components(_by_chunk(first_chunks(members, groups), contents, link))
+    if groups.where("chunks > 1").isEmpty():
+        return found
+    left = open_chunks(members, groups, found)
+    if left.isEmpty():
+        return found
+    return connected_components(found.toDF("a", "b").union(_by_chunk(left, contents, link)))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -229,27 +285,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     band = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                                     lambda at: F.substring("registers", at * width + 1, F.lit(width))))
     bands = (classes.select("id", band.alias("band", "levels"))
-             .select("id", F.xxhash64("band", "levels").alias("bucket")))
-    buckets = bands.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    candidates = (_in_chunks(bands, buckets, "bucket", F.ceil(F.col("size") / CHUNK_MEMBERS))
-                  .join(classes.select("id", "n_shingles", "registers"), "id")
-                  .select("group", "low", "high", "id", "n_shingles", "registers"))
-    likely = _by_group(candidates, _likely_links(percent / 100 - ESTIMATE_SLACK))
-    clusters = stored(connected_components(likely)
-                      .join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
-                      .select(F.col("node").alias("id"), F.col("component").alias("cluster"),
-                              "n_shingles"), "clusters")
-
-    chunks = F.greatest(F.ceil(F.col("size") / CHUNK_MEMBERS),
-                        F.ceil(F.col("shingles") / CHUNK_SHINGLES))
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"),
-                                            F.sum("n_shingles").alias("shingles"))
+             .select("id", F.xxhash64("band", "levels").alias("group")))
+    likely = grouped_components(bands.withColumn("weight", F.lit(LEAST_WEIGHT)),
+                                classes.select("id", "n_shingles", "registers"),
+                                _likely_links(percent / 100 - ESTIMATE_SLACK))
+    clusters = stored(likely.join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
+                      .select(F.col("component").alias("group"), F.col("node").alias("id"),
+                              F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")), "clusters")
+
     # A Bloom filter of the members keeps nearly all other texts out of the shuffle.
     in_clusters = stored(bits_hit(clusters.select(F.col("id").alias("digest")), 1), "member-bits")
     wanted, _ = split_by_filter(texts.withColumn("digest", F.col("id")), in_clusters)
-    members = (_in_chunks(clusters.select("id", "cluster"), sizes, "cluster", chunks)
-               .join(wanted, "id").select("group", "low", "high", "id", "text"))
-    components = connected_components(_by_group(members, _links(_true_links(words, percent))))
+    components = grouped_components(clusters, wanted.select("id", "text"), _links(_true_links(words, percent)))
 
     roots = stored(classes.select("set_key", F.col("id").alias("node"))
                    .join(components, "node", "left")

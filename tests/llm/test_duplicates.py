@@ -6,10 +6,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpfacts.llm.near_duplicates as near_duplicates_module
 from corpfacts.llm.components import connected_components
 from corpfacts.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
-from corpfacts.llm.near_duplicates import exact_links, near_duplicates
+from corpfacts.llm.near_duplicates import exact_links, first_chunks, near_duplicates, open_chunks
 from corpfacts.llm.shingles import PIECE_BYTES, shingle_set, word_hashes
 from corpfacts.llm.sketches import sketch_sets
 from tests.conftest import rows_of
@@ -62,6 +64,38 @@ def test_near_duplicates_match_all_pairs(spark, width, percent):
     assert sorted(map(tuple, found.collect())) == brute_components(texts, width, percent)
 
 
+def test_groups_of_many_chunks_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "CHUNK_SHINGLES", 40_000)  # twenty texts
+    draw = random.Random(9)
+    words = [f"w{at}" for at in range(400)]
+    texts = []
+    for _ in range(150):  # copies of one template
+        copy = words[:80]
+        copy[draw.randrange(80)] = f"e{draw.randrange(9999)}"
+        texts.append(" ".join(copy))
+    # Each text of this path is linked with its neighbours only.
+    texts += [" ".join(words[at:at + 80]) for at in range(100, 320, 4)]
+    draw.shuffle(texts)
+    found = near_duplicates(docs_of(spark, texts), 3, 85)
+    assert sorted(map(tuple, found.collect())) == brute_components(texts, 3, 85)
+
+
+def test_work_on_a_large_group_grows_with_its_members(spark):
+    for size in (5_000, 50_000):
+        members = spark.range(size).select(F.lit(1).cast("long").alias("group"), "id",
+                                           F.lit(near_duplicates_module.LEAST_WEIGHT).alias("weight"))
+        groups = spark.createDataFrame([(1, size, size // 1000)], "group long, size long, chunks long")
+        compared = first_chunks(members, groups)
+        assert compared.select("id").distinct().count() == size and compared.count() < 1.1 * size + 50 * size // 1000
+        # All but three are connected: only those three meet the others.
+        linked = spark.range(3, size).select(F.col("id").alias("node"), F.lit(3).cast("long").alias("component"))
+        left = open_chunks(members, groups, linked)
+        assert left.where("id < 3").select("low", "high", "id").distinct().count() >= 3 * size // 1000
+        assert left.select("id").distinct().count() == size and left.count() < 1.1 * size
+        assert open_chunks(members, groups, linked.union(spark.createDataFrame(
+            [(at, 3) for at in range(3)], "node long, component long"))).isEmpty()
+
+
 def test_tables_without_rows_or_links(spark):
     for texts in ([], [None, ""], ["a b c d", "e f g h"]):
         docs = docs_of(spark, texts)
