@@ -11,7 +11,7 @@ texts hold n-grams of all kinds, so they are scored in parts and their scores av
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpfacts.llm.jobs import documents, map_batches, reach_package, small_batches
+from corpfacts.llm.jobs import documents, map_batches, reach_package, small_batches, stored
 
 LONGEST = 4
 GRAMS = 1 << 15
@@ -31,6 +31,7 @@ PART_SIZE = 1 << 13
 SAMPLE_PER_LANGUAGE = 600
 MOST_LANGUAGES = 200
 LANDMARKS = 400
+LEARNING_TASKS = 16
 RIDGE = 1e-2
 UNDETERMINED = "und"
 _OTHERS = re.compile(r"[\W\d_]+")
@@ -69,62 +70,102 @@ def presence(texts: Sequence[bytes]) -> np.ndarray:
     return marked
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        parts = [parts_of(letters(text.as_py())) for text in batch.column(1)]
-        texts = [held[len(held) // 2] for held in parts]
-        for start in range(0, len(texts), ROWS_AT_ONCE):
-            bits = np.packbits(presence(texts[start:start + ROWS_AT_ONCE]) > 0, axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, ROWS_AT_ONCE), pa.array([row.tobytes() for row in bits], pa.binary())],
-                ["lang", "grams"])
-
-
-def fit(labels: list[str], packed: list[bytes]) -> LanguageModel:
-    """Fit the regressions on sampled texts, given as packed n-gram bits."""
-    languages = sorted(set(labels))
-    if not languages:
-        return LanguageModel([], np.zeros((GRAMS, 0), dtype=np.float32))
-    bits = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(len(labels), -1)
-    order = np.random.default_rng(0).permutation(len(labels))
-    landmarks = np.unpackbits(bits[order[:LANDMARKS]], axis=1).astype(np.float32)
-    landmarks /= np.sqrt(np.maximum(landmarks.sum(axis=1, keepdims=True), 1))
+def normalised_products(texts: Sequence[bytes], weights: np.ndarray) -> np.ndarray:
+    """Each text's normalised n-grams times ``weights`` (n-grams by columns), averaged over its parts."""
+    parts = [(at, part) for at, text in enumerate(texts) for part in parts_of(text)]
+    products = np.zeros((len(texts), weights.shape[1]), dtype=np.float32)
+    for first in range(0, len(parts), ROWS_AT_ONCE):
+        rows, held = zip(*parts[first:first + ROWS_AT_ONCE])
+        marked = presence(held)
+        np.add.at(products, list(rows),
+                  marked @ weights / np.sqrt(np.maximum(marked.sum(axis=1, keepdims=True), 1)))
+    return products / np.bincount([at for at, _ in parts])[:, None].astype(np.float32)
+
+
+def landmark_bits(text: bytes) -> bytes:
+    """Packed n-gram bits of a landmark: the middle part of its text."""
+    parts = parts_of(text)
+    return np.packbits(presence([parts[len(parts) // 2]]) > 0).tobytes()
+
+
+def landmark_rows(packed: Sequence[bytes]) -> np.ndarray:
+    """Landmarks by normalised n-grams."""
+    bits = np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(len(packed), -1)
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+
+
+def regression_sums(landmarks: np.ndarray, languages: Sequence[str], labels: Sequence[str],
+                    texts: Sequence[bytes]) -> np.ndarray:
+    """What the regressions need of some texts: landmark similarities times themselves and the targets."""
+    total = np.zeros((len(landmarks), len(landmarks) + len(languages)))
+    for start in range(0, len(texts), ROWS_AT_ONCE):
+        near = normalised_products(texts[start:start + ROWS_AT_ONCE], landmarks.T).astype(np.float64)
+        known = np.array(labels[start:start + ROWS_AT_ONCE])
+        total += near.T @ np.hstack([near, known[:, None] == np.array(languages)[None, :]])
+    return total
+
+
+def fit(languages: Sequence[str], landmarks: np.ndarray, sums: np.ndarray, texts: int) -> LanguageModel:
+    """Solve one ridge regression per language from the sums over ``texts`` texts."""
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    features = []
-    for start in range(0, len(labels), ROWS_AT_ONCE):
-        rows = np.unpackbits(bits[start:start + ROWS_AT_ONCE], axis=1).astype(np.float32)
-        rows /= np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
-        features.append((rows @ landmarks.T).astype(np.float64) @ whiten)
-    found = np.concatenate(features)
-    targets = (np.array(labels)[:, None] == np.array(languages)[None, :]).astype(np.float64)
-    ridge = found.T @ found + RIDGE * len(labels) / found.shape[1] * np.eye(found.shape[1])
-    solved = np.linalg.solve(ridge, found.T @ targets)
-    return LanguageModel(languages, (landmarks.T @ (whiten @ solved)).astype(np.float32))
+    squares, targets = np.split(sums, [len(landmarks)], axis=1)
+    ridge = whiten.T @ squares @ whiten + RIDGE * texts / kept.sum() * np.eye(kept.sum())
+    solved = np.linalg.solve(ridge, whiten.T @ targets)
+    return LanguageModel(list(languages), (landmarks.T @ (whiten @ solved)).astype(np.float32))
+
+
+def _landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        bits = [landmark_bits(letters(text.as_py())) for text in batch.column(0)]
+        yield pa.RecordBatch.from_arrays([pa.array(bits, pa.binary())], ["grams"])
+
+
+def _sums(packed: list[bytes], languages: list[str]) -> Callable:
+    """A task's sums over its texts, as one row."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks, total, texts = landmark_rows(packed), 0, 0
+        for batch in small_batches(batches):
+            total += regression_sums(landmarks, languages, batch.column(0).to_pylist(),
+                                     [letters(text.as_py()) for text in batch.column(1)])
+            texts += batch.num_rows
+        if texts:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary()), pa.array([texts], pa.int64())],
+                                             ["sums", "texts"])
+    return add
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> LanguageModel:
     """Learn from a bounded sample of the rows that have a text and a language.
 
-    About ``SAMPLE_PER_LANGUAGE`` texts, drawn by a hash of their ids, stand for each of
-    the ``MOST_LANGUAGES`` most frequent languages.  Only their n-gram bits (4 KB a text)
-    come to the driver; of a long text, those of its middle part.  Without labelled rows the model knows no language.
+    About ``SAMPLE_PER_LANGUAGE`` whole texts, drawn by a hash of their ids, stand for each
+    of the ``MOST_LANGUAGES`` most frequent languages.  ``LANDMARKS`` of them are landmarks.
+    Tasks add up the regressions' matrices, so that only the n-gram bits of the landmarks
+    and ``LEARNING_TASKS`` matrices come to the driver.  Without labelled rows the model
+    knows no language.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     counts = (labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
               .limit(MOST_LANGUAGES).collect())
     if not counts:
-        return fit([], [])
+        return LanguageModel([], np.zeros((GRAMS, 0), dtype=np.float32))
     rates = F.create_map(*(F.lit(part) for row in counts
                            for part in (row["lang"], SAMPLE_PER_LANGUAGE / row["count"])))
     drawn = F.pmod(F.xxhash64("id", F.lit(11)), F.lit(1 << 40)) / float(1 << 40)
-    sample = labelled.where(drawn < rates[F.col("lang")]).select("lang", "text")
-    rows = map_batches(sample, _packed, "lang string, grams binary").collect()
-    rows.sort(key=lambda row: (row["lang"], bytes(row["grams"])))
-    return fit([row["lang"] for row in rows], [bytes(row["grams"]) for row in rows])
+    sample = stored(labelled.where(drawn < rates[F.col("lang")]), "labelled-texts")
+    chosen = sample.select("id", F.xxhash64("id", F.lit(12)).alias("place")).orderBy("place", "id").limit(LANDMARKS)
+    landmarks = sorted(bytes(row["grams"]) for row in map_batches(
+        sample.join(chosen, "id", "left_semi").select("text"), _landmarks, "grams binary").collect())
+    languages = sorted(row["lang"] for row in counts)
+    parts = map_batches(sample.select("lang", "text").repartition(LEARNING_TASKS),
+                        _sums(landmarks, languages), "sums binary, texts long").collect()
+    sums = sum(np.frombuffer(part) for part in sorted(bytes(row["sums"]) for row in parts))
+    return fit(languages, landmark_rows(landmarks), sums.reshape(len(landmarks), -1),
+               sum(row["texts"] for row in parts))
 
 
 def predict(model: LanguageModel, texts: list[str | None]) -> list[tuple[str, float]]:
@@ -135,14 +176,7 @@ def predict(model: LanguageModel, texts: list[str | None]) -> list[tuple[str, fl
         if not model.languages:
             found.extend([(UNDETERMINED, 0.0)] * len(data))
             continue
-        parts = [(at, part) for at, text in enumerate(data) for part in parts_of(text)]
-        scores = np.zeros((len(data), len(model.languages)), dtype=np.float32)
-        for first in range(0, len(parts), ROWS_AT_ONCE):
-            rows, held = zip(*parts[first:first + ROWS_AT_ONCE])
-            marked = presence(held)
-            np.add.at(scores, list(rows),
-                      marked @ model.weights / np.sqrt(np.maximum(marked.sum(axis=1, keepdims=True), 1)))
-        scores /= np.bincount([at for at, _ in parts])[:, None]
+        scores = normalised_products(data, model.weights)
         best = scores.argmax(axis=1)
         top = np.clip(scores[np.arange(len(data)), best], 0, 1)
         found.extend((model.languages[at], float(score)) if text else (UNDETERMINED, 0.0)

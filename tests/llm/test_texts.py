@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpfacts.llm.languages import fit, learn_languages, letters, predict, predict_languages, presence
+from corpfacts.llm.languages import (fit, landmark_bits, landmark_rows, learn_languages, letters, predict,
+                                      predict_languages, regression_sums)
 from corpfacts.llm.main_text import extract_main_text, main_text, minimum_cut
 from corpfacts.llm.mixing import mix_rows, mix_sources
 from corpfacts.llm.neighbours import nearest_neighbours
@@ -40,8 +41,9 @@ def test_long_texts_of_many_words_keep_their_language():
         return " ".join("".join(draw.choices(alphabet, weights[lang], k=6)) for _ in range(words))
 
     labels = ["aa", "zz"] * 60
-    bits = np.packbits(presence([letters(text(lang, 300)) for lang in labels]) > 0, axis=1)
-    model = fit(labels, [row.tobytes() for row in bits])
+    texts = [letters(text(lang, 300)) for lang in labels]
+    landmarks = landmark_rows([landmark_bits(data) for data in texts])
+    model = fit(["aa", "zz"], landmarks, regression_sums(landmarks, ["aa", "zz"], labels, texts), len(texts))
     found = predict(model, [text("aa", 60_000), text("zz", 300), text("zz", 60_000), "", text("aa", 300)])
     assert [lang for lang, _ in found] == ["aa", "zz", "zz", "und", "aa"]
     assert found[0][1] == pytest.approx(found[4][1], abs=0.2)
