@@ -34,7 +34,7 @@ def merge_into(spark: SparkSession, path: str, loaded: DataFrame, keys: Sequence
 
     Only the buckets of companies in the load are read and written anew.
     """
-    return _merge(spark, path, loaded, lambda rows: pick_per_key(rows, keys, order))
+    return _merge(spark, path, loaded, lambda rows: pick_per_key(rows, keys, order, spread=True))
 
 
 def _merge(spark: SparkSession, path: str, loaded: DataFrame,

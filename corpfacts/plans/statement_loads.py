@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpfacts.functions.values import parse_value
-from corpfacts.operators.history import pick_per_key, with_previous
+from corpfacts.operators.history import pick_per_key
 from corpfacts.plans.common import universe
 from corpfacts.plans.facts import prepare_statement_rows, statement_rows
 from corpfacts.plans.publish import merge_into
@@ -30,12 +30,15 @@ def load_log_entries(crawls: DataFrame, stored: DataFrame) -> DataFrame:
     load = ["batch_id", "code"]
     sizes = crawls.groupBy(*load).agg(F.max("loaded_at").alias("loaded_at"), F.count("*").alias("rows"),
                                       F.count_if(parse_value("value").isNull()).alias("missing"))
-    lines = pick_per_key(prepare_statement_rows(crawls), [*STATEMENT_KEY, "batch_id"], (("ordinal", "asc"),),
-                         ["value", "loaded_at"])
-    both = (lines.withColumn("is_new", F.lit(True))
-            .unionByName(stored.select(*lines.columns, F.lit(False).alias("is_new"))))
-    paired = with_previous(both, STATEMENT_KEY, ["loaded_at", "batch_id"], ["value", "batch_id"]).where("is_new")
-    known, same = F.col("prev_batch_id").isNotNull(), F.col("prev_value") == F.col("value")
+    crawled = prepare_statement_rows(crawls)
+    both = (crawled.withColumn("is_new", F.lit(True))
+            .unionByName(stored.select(*crawled.columns, F.lit(False).alias("is_new"))))
+    # Shuffled once by account line: dropping repeats and comparing with the crawl before both work on that.
+    lines = pick_per_key(both.repartition(*STATEMENT_KEY), [*STATEMENT_KEY, "batch_id", "is_new"],
+                         (("ordinal", "asc"),), ["value", "loaded_at"])
+    before = F.lag("value").over(Window.partitionBy(*STATEMENT_KEY).orderBy("loaded_at", "batch_id"))
+    paired = lines.withColumn("before", before).where("is_new")
+    known, same = F.col("before").isNotNull(), F.col("before") == F.col("value")
     effects = paired.groupBy(*load).agg(F.count_if(~known).alias("added"), F.count_if(known & ~same).alias("changed"),
                                         F.count_if(known & same).alias("unchanged"))
     held = stored.groupBy("code").agg(F.count("*").alias("held"))
@@ -57,7 +60,7 @@ def load_statement_crawls(spark: SparkSession, crawls: DataFrame, tracked: DataF
     stored = read_buckets(spark, history, touched)
     fresh = crawls
     if has_table(spark, log):
-        fresh = crawls.join(spark.read.parquet(log), ["batch_id", "code"], "left_anti")
+        fresh = crawls.join(spark.read.parquet(log).select("batch_id", "code"), ["batch_id", "code"], "left_anti")
     lines = prepare_statement_rows(crawls)
     entries = load_log_entries(fresh, lines.limit(0) if stored is None else stored)
     entries.write.mode("append").parquet(log)
@@ -71,11 +74,14 @@ def statement_load_log(spark: SparkSession, root: str) -> DataFrame:
     loaded when its last row was.
     """
     rows = statement_rows(spark, root)
-    loaded = rows.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
+    out, tracked = fresh_folder(spark, "statement-loads"), universe(spark, root)
+    # Stored, this small table has a known size, so that joining it need not shuffle the rows.
+    times = os.path.join(out, "load_times")
+    rows.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at")).write.parquet(times)
+    loaded = spark.read.parquet(times)
     crawls = rows.drop("loaded_at").join(loaded, "batch_id")
     year = F.date_trunc("year", "loaded_at")
     years = sorted(row[0] for row in loaded.select(year).distinct().collect())
-    out, tracked = fresh_folder(spark, "statement-loads"), universe(spark, root)
     for start in years or [None]:
         load_statement_crawls(spark, crawls.where(year == F.lit(start)), tracked, out)
     return spark.read.parquet(os.path.join(out, LOG)).select(*LOG_COLUMNS)
