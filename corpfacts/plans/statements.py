@@ -43,7 +43,7 @@ def statement_history_from(rows: DataFrame, tracked: DataFrame) -> DataFrame:
     left the universe are purged from the history as well.
     """
     prepared = prepare_statement_rows(rows).join(tracked, "code", "left_semi")
-    return pick_per_key(prepared, STATEMENT_KEY, LOAD_ORDER).select(*HISTORY_COLUMNS)
+    return pick_per_key(prepared, STATEMENT_KEY, LOAD_ORDER, spread=True).select(*HISTORY_COLUMNS)
 
 
 def statement_history(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +75,7 @@ def restated_values(spark: SparkSession, root: str) -> DataFrame:
     prepared = (prepare_statement_rows(statement_rows(spark, root))
                 .join(universe(spark, root), "code", "left_semi"))
     per_load = pick_per_key(prepared, STATEMENT_KEY + ["batch_id"],
-                            (("ordinal", "asc"),), ["value", "loaded_at"])
+                            (("ordinal", "asc"),), ["value", "loaded_at"], spread=True)
     paired = with_previous(per_load, STATEMENT_KEY, ["loaded_at", "batch_id"],
                            ["value", "batch_id"])
     return (paired.where(F.col("prev_batch_id").isNotNull()
