@@ -59,7 +59,7 @@ def run_keyed_stream(rows: DataFrame, keys, order, payload, target: str,
     columns = list(dict.fromkeys([*payload, *(name for name, _ in order)]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (pick_per_key(batch, keys, order, columns)
+        (pick_per_key(batch, keys, order, columns, spread=True)
          .write.mode("overwrite").parquet(f"{changes}/{BATCH}={batch_id}"))
 
     # A batch without rows names the columns, so a stream that got none reads as empty.
@@ -73,7 +73,7 @@ def run_keyed_stream(rows: DataFrame, keys, order, payload, target: str,
 def read_keyed_result(spark: SparkSession, target: str, keys, order, payload) -> DataFrame:
     """The current table: the newest change of every key across micro-batches."""
     changes = spark.read.parquet(os.path.join(target, CHANGES))
-    return pick_per_key(changes, keys, order, list(payload)).select(*keys, *payload)
+    return pick_per_key(changes, keys, order, list(payload), spread=True).select(*keys, *payload)
 
 
 # ------------------------------------------------------------ statements
