@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ from corpfacts.plans.facts import prepare_statement_rows, statement_rows
 STATEMENT_KEY = ["code", "statement", "basis", "frequency", "period", "item", "item_order"]
 HISTORY_COLUMNS = STATEMENT_KEY + ["value", "batch_id", "loaded_at"]
 
+# One statement of a company; its account lines are few.
+STATEMENT = ["code", "statement", "basis", "frequency", "period"]
+
+# Loaded account lines that one task sorts, whatever the size of the table.
+LINES_PER_TASK = 400_000
+
 # Statement names: income statement, balance sheet.
 INCOME = "손익계산서"
 BALANCE = "재무상태표"
@@ -41,9 +48,15 @@ def statement_history_from(rows: DataFrame, tracked: DataFrame) -> DataFrame:
     ``rows`` are raw statement lines; ``tracked`` holds the codes to keep.
     The universe filter is a semi join applied after cleaning, so codes that
     left the universe are purged from the history as well.
+
+    The lines of a statement meet in one task, so jobs that go on to look at whole
+    statements need no other shuffle.  The number of tasks follows that of the lines:
+    these compress so well that tasks sized by shuffled bytes would hold millions.
     """
     prepared = prepare_statement_rows(rows).join(tracked, "code", "left_semi")
-    return pick_per_key(prepared, STATEMENT_KEY, LOAD_ORDER, spread=True).select(*HISTORY_COLUMNS)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / LINES_PER_TASK))
+    return (pick_per_key(prepared.repartition(tasks, *STATEMENT), STATEMENT_KEY, LOAD_ORDER)
+            .select(*HISTORY_COLUMNS))
 
 
 def statement_history(spark: SparkSession, root: str) -> DataFrame:
@@ -135,8 +148,7 @@ def statement_wide(spark: SparkSession, root: str) -> DataFrame:
 
     A label that a statement uses more than once is told apart by its line number.
     """
-    key = ["code", "statement", "basis", "frequency", "period"]
     history = statement_history(spark, root)
-    lines = Window.partitionBy(*key, "item")
+    lines = Window.partitionBy(*STATEMENT, "item")
     name = F.when(F.count("*").over(lines) > 1, F.concat_ws(" ", "item", "item_order")).otherwise(F.col("item"))
-    return pivot_metrics(history.withColumn("line", name), key, "line", "value")
+    return pivot_metrics(history.withColumn("line", name), STATEMENT, "line", "value")
